@@ -40,7 +40,7 @@ def iso_ts(c: str | Column) -> Column:
 
 def local_ts(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Patterned local-time text as a timestamp; blank or unreadable text gives null."""
-    return F.try_to_timestamp(F.trim(col(c)), F.lit(fmt))
+    return F.try_to_timestamp(col(c), F.lit(fmt))
 
 
 def round_half_up(c: str | Column, places: int = 2) -> Column:
