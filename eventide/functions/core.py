@@ -79,3 +79,12 @@ def time_flags(ts: str | Column) -> list[Column]:
         as_d(weekend).alias("is_weekend"),
         as_d(~weekend).alias("is_weekday"),
     ]
+
+
+def mean_rounded(c: str | Column, places: int = 2) -> Column:
+    """Mean rounded half up to ``places``, summed in decimal so that halves are exact.
+
+    A double running sum can land just below a half (5.975 as 5.97499...)
+    and round the wrong way; decimal sums of the stored values do not.
+    """
+    return F.round(F.avg(col(c).cast("decimal(24,8)")), places).cast("double")

@@ -93,7 +93,10 @@ def close(a, b, tol) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:23] == str(b)[:23]
+        sa, sb = str(a), str(b)
+        if len(sa) == 10 or len(sb) == 10:  # a date beside a midnight timestamp
+            return sa[:10] == sb[:10] and sa[10:].strip("0: ") == sb[10:].strip("0: ")
+        return sa[:23] == sb[:23]
     return a == b
 
 
