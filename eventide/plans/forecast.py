@@ -298,3 +298,8 @@ def backtest_errors(spark: SparkSession, root: str) -> DataFrame:
     e = air.errors_of(backtest(spark, root), air.daily_means(spark, root))
     return air.error_table(e).where(F.col("window") == "all")
 
+
+
+def backtest_error_by_lead(spark: SparkSession, root: str) -> DataFrame:
+    """MAE per model version and lead of the 30-day backtest against the measured daily means."""
+    return backtest_errors(spark, root).select("model_version", "lead_days", "mae", "predictions")

@@ -123,7 +123,7 @@ def apply_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: int = 10)
     for name, board in new_boards.items():
         c = changed_ranks(store.read(name, board_schema(name)), board, name, batch_id)
         changes = c if changes is None else changes.unionByName(c)
-    changes.write.mode("append").partitionBy("batch_id").parquet(f"{store.root}/changes")
+    changes.drop("batch_id").write.mode("overwrite").parquet(f"{store.root}/changes/batch_id={batch_id}")
     for name, board in new_boards.items():
         store.publish(name, board, batch_id)
     store.publish("pairs", pairs, batch_id)
