@@ -52,9 +52,9 @@ def ordered_split(df: DataFrame, day: str = "day", test_fraction: float = 0.2) -
 class TreeParams:
     """Boosted-tree settings; fixed seeds keep fits reproducible."""
 
-    max_iter: int = 40
+    max_iter: int = 25
     max_depth: int = 4
-    step_size: float = 0.1
+    step_size: float = 0.15
     seed: int = 42
 
 
@@ -68,6 +68,21 @@ def fit_trees(train: DataFrame, features: list[str], label: str, params: TreePar
     return pipe.fit(train)
 
 
+def fit_many(jobs: list[tuple[DataFrame, list[str]]], label: str, params: TreeParams = TreeParams(),
+             parallelism: int = 8) -> list[PipelineModel]:
+    """Fit independent models concurrently, one driver thread per fit.
+
+    Each fit is a series of small Spark jobs; submitting several at once
+    keeps the cluster busy instead of waiting on one fit's job barriers
+    (the same approach Spark ML's tuning uses for its ``parallelism``).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    if not jobs:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        return list(pool.map(lambda j: fit_trees(j[0], j[1], label, params), jobs))
+
+
 def predict(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataFrame:
     """Model predictions as a column, without the assembled vector."""
     scored = model.transform(df).drop("_features")

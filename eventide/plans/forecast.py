@@ -184,9 +184,9 @@ def feature_sweep(spark: SparkSession, root: str) -> DataFrame:
     frame = sweep_frame(spark, root).cache()
     train, test = fc.ordered_split(frame)
     train, test = train.cache(), test.cache()
+    models = fc.fit_many([(train, cols) for cols in SWEEP_SETS], "pm2_5")
     maes = []
-    for cols in SWEEP_SETS:
-        model = fc.fit_trees(train, cols, "pm2_5")
+    for model in models:
         m = fc.regression_metrics(fc.predict(model, test), "pm2_5", "prediction").first()
         maes.append(None if m.mae is None else _round2(m.mae))
     chosen = fc.choose_feature_set(maes)
@@ -201,23 +201,30 @@ def _round2(x: float) -> float:
 
 
 def horizon_sweep(spark: SparkSession, root: str, leads: list[int] = air.LEADS) -> DataFrame:
-    """Per lead: test MAE with and without the lead-day lag of PM2.5, on the same rows and split."""
-    daily = air.daily_means(spark, root).select("location_id", "day", "pm2_5")
-    out = []
+    """Per lead: test MAE with and without the lead-day lag of PM2.5, on the same rows and split.
+
+    The fourteen fits are independent, so they are submitted together.
+    """
+    daily = air.daily_means(spark, root).select("location_id", "day", "pm2_5").cache()
+    splits, counts, jobs = [], [], []
     for lead in leads:
         frame = air.training_rows(spark, root, lead)
         lag = ft.calendar_lags(daily, ["location_id"], "day", "pm2_5", [lead], ["lag"]).select(
             "location_id", "day", "lag")
         rows = frame.join(lag, ["location_id", "day"]).cache()
         train, test = fc.ordered_split(rows)
-        n = rows.count()
+        train, test = train.cache(), test.cache()
+        splits.append(test)
+        counts.append(rows.count())
+        jobs += [(train, WEATHER + ["is_weekend"]), (train, WEATHER + ["is_weekend", "lag"])]
+    models = fc.fit_many(jobs, "pm2_5")
+    out = []
+    for i, lead in enumerate(leads):
         maes = []
-        for cols in (WEATHER + ["is_weekend"], WEATHER + ["is_weekend", "lag"]):
-            model = fc.fit_trees(train, cols, "pm2_5")
-            m = fc.regression_metrics(fc.predict(model, test), "pm2_5", "prediction").first()
+        for model in models[2 * i: 2 * i + 2]:
+            m = fc.regression_metrics(fc.predict(model, splits[i]), "pm2_5", "prediction").first()
             maes.append(None if m.mae is None else _round2(m.mae))
-        out.append((lead, n, maes[0], maes[1]))
-        rows.unpersist()
+        out.append((lead, counts[i], maes[0], maes[1]))
     return spark.createDataFrame(out, "lead_days int, rows bigint, mae_without double, mae_with double")
 
 
@@ -225,7 +232,9 @@ def train_served_models(spark: SparkSession, root: str) -> dict[str, object]:
     """Champion and challenger, each fitted on its own feature set over the training days."""
     frame = air.training_frame(spark, root).cache()
     train, _ = fc.ordered_split(frame)
-    return {v: fc.fit_trees(train, cols, "pm2_5") for v, cols in MODEL_FEATURES.items()}
+    versions = list(MODEL_FEATURES)
+    models = fc.fit_many([(train, MODEL_FEATURES[v]) for v in versions], "pm2_5")
+    return dict(zip(versions, models))
 
 
 def forecast(requests: DataFrame, weather: DataFrame, models: dict[str, object]) -> DataFrame:

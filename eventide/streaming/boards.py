@@ -77,11 +77,15 @@ class BoardStore:
         return scan_or_empty(self.spark, cur, schema) if cur else self.spark.createDataFrame([], schema)
 
     def last_batch(self) -> int:
-        cur = self._current("pairs")
+        """Id of the last micro-batch whose writes all completed (its marker is written last)."""
+        cur = self._current("done")
         if not cur:
             return -1
         return int(cur.rsplit("batch=", 1)[1])
 
+    def mark_done(self, batch_id: int) -> None:
+        self.publish("done", self.spark.range(0), batch_id)
+
     def publish(self, name: str, df: DataFrame, batch_id: int) -> None:
         folder = f"{self.root}/{name}/batch={batch_id}"
         df.write.mode("overwrite").parquet(folder)
@@ -110,23 +114,33 @@ def changed_ranks(old: DataFrame, new: DataFrame, name: str, batch_id: int) -> D
 
 
 def apply_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: int = 10) -> None:
-    """Add one micro-batch to the totals, republish the boards and log the changed ranks."""
+    """Add one micro-batch to the totals, republish the boards and log the changed ranks.
+
+    The new totals are written first and read back, so the three boards rank
+    the stored table instead of recomputing the merge; the batch counts as
+    done only when its marker is written, after every other write.
+    """
     if batch_id <= store.last_batch():
         return
     part = batch.groupBy("user_id", "team_id").agg(F.sum("score").cast("long").alias("player_total"),
                                                    F.max("team_name").alias("team_name"))
-    pairs = (store.read("pairs", PAIR_SCHEMA).unionByName(part)
-             .groupBy("user_id", "team_id").agg(F.sum("player_total").cast("long").alias("player_total"),
-                                                F.max("team_name").alias("team_name")))
-    new_boards = boards_from_pairs(pairs, n)
+    merged = (store.read("pairs", PAIR_SCHEMA).unionByName(part)
+              .groupBy("user_id", "team_id").agg(F.sum("player_total").cast("long").alias("player_total"),
+                                                 F.max("team_name").alias("team_name")))
+    olds = {name: store.read(name, board_schema(name)) for name in BOARD_COLUMNS}
+    store.publish("pairs", merged, batch_id)
+    new_boards = boards_from_pairs(store.read("pairs", PAIR_SCHEMA), n)
     changes = None
     for name, board in new_boards.items():
-        c = changed_ranks(store.read(name, board_schema(name)), board, name, batch_id)
+        board = board.cache()
+        new_boards[name] = board
+        c = changed_ranks(olds[name], board, name, batch_id)
         changes = c if changes is None else changes.unionByName(c)
     changes.drop("batch_id").write.mode("overwrite").parquet(f"{store.root}/changes/batch_id={batch_id}")
     for name, board in new_boards.items():
         store.publish(name, board, batch_id)
-    store.publish("pairs", pairs, batch_id)
+        board.unpersist()
+    store.mark_done(batch_id)
 
 
 def run_live_boards(scores: DataFrame, store: BoardStore, checkpoint: str, n: int = 10,
@@ -262,10 +276,11 @@ def apply_streak_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: in
                                                                            "long_term_avg"))
     latest = latest.groupBy("user_id").agg(F.max(F.struct("t", "short_term_avg", "long_term_avg")).alias("m")) \
         .select("user_id", "m.*")
+    store.publish("latest", latest, batch_id)
+    latest = store.read("latest", LATEST_SCHEMA)
     hot = (latest.where(F.col("long_term_avg") > 0)
            .withColumn("hotness", F.col("short_term_avg") / F.col("long_term_avg")))
     board = lb.rank_top(hot, [F.desc("hotness"), F.asc("user_id")], n).select(
         "rnk", "user_id", "short_term_avg", "long_term_avg", "hotness")
     store.publish("hot_streaks", board, batch_id)
-    store.publish("latest", latest, batch_id)
-    store.publish("pairs", latest.limit(0), batch_id)
+    store.mark_done(batch_id)
