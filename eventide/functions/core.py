@@ -14,8 +14,17 @@ def col(c: str | Column) -> Column:
 
 
 def distinct_messages(df: DataFrame, keys=MESSAGE_ID) -> DataFrame:
-    """Drop re-read copies: rows repeating a message id count once."""
-    return df.dropDuplicates(list(keys))
+    """Drop re-read copies: rows repeating a message id count once.
+
+    A re-read copy repeats the whole row, so a distinct over the selected
+    columns (which include the message id) removes exactly the copies.  It
+    plans as a hash aggregate on all columns, where keeping one row per id
+    would need a sort-based aggregate over the raw rows.
+    """
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"message id columns {missing} are not selected")
+    return df.distinct()
 
 
 def utc(c: str | Column) -> Column:

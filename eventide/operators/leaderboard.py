@@ -15,9 +15,9 @@ from eventide.functions.core import distinct_messages, ms_to_ts
 
 
 def scores(raw: DataFrame) -> DataFrame:
-    """Score messages with re-read copies removed and event time in ms as ``t``."""
-    return (distinct_messages(raw)
-            .withColumn("t", F.col("event_time_millis")))
+    """Score messages with re-read copies removed and event time in ms as ``t`` (when selected)."""
+    d = distinct_messages(raw)
+    return d.withColumn("t", F.col("event_time_millis")) if "event_time_millis" in raw.columns else d
 
 
 def rank_top(df: DataFrame, order: list[Column], n: int = 10, rank_col: str = "rnk") -> DataFrame:
@@ -31,10 +31,20 @@ def rank_top(df: DataFrame, order: list[Column], n: int = 10, rank_col: str = "r
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+def _named_totals(s: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Sum of score per keys with the greatest team name, in two steps.
+
+    Summing per (keys, team_name) first is a hash aggregate over the rounds;
+    the greatest name (a string maximum, which needs a sort-based aggregate)
+    is then taken over that much smaller table only.
+    """
+    per_name = s.groupBy(*keys, "team_name").agg(F.sum("score").cast("long").alias("_s"))
+    return per_name.groupBy(*keys).agg(F.sum("_s").cast("long").alias(out), F.max("team_name").alias("team_name"))
+
+
 def score_totals(s: DataFrame, key: str) -> DataFrame:
     """Sum of score (as a long) and the greatest team name per key."""
-    return s.groupBy(key).agg(F.sum("score").cast("long").alias("total_score"),
-                              F.max("team_name").alias("team_name"))
+    return _named_totals(s, [key], "total_score")
 
 
 def top_teams(s: DataFrame, n: int = 10) -> DataFrame:
@@ -78,8 +88,7 @@ def hot_streaks(s: DataFrame, short_ms: int = 10_000, long_ms: int = 60_000, n:
 
 def player_totals(s: DataFrame) -> DataFrame:
     """Sum of score per (user_id, team_id) pair, with the pair's greatest team name."""
-    return s.groupBy("user_id", "team_id").agg(F.sum("score").cast("long").alias("player_total"),
-                                               F.max("team_name").alias("team_name"))
+    return _named_totals(s, ["user_id", "team_id"], "player_total")
 
 
 def player_share(s: DataFrame) -> DataFrame:
