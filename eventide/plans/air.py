@@ -312,7 +312,7 @@ def _r2(c: str) -> str:
     return f"(sign({s}) * ((abs({s}) * 100 + {n} * 50000000) // ({n} * 100000000))) / 100.0"
 
 
-# Reference results in SQL over the raw tables, for testing the jobs above.
+# Expected results stated in SQL over the raw tables, for testing the jobs above.
 _DAILY = f"""
 h AS (SELECT location_id, measured_at, avg(pm2_5) AS v FROM air_readings WHERE pm2_5 BETWEEN 0 AND 500
       GROUP BY location_id, measured_at),

@@ -97,7 +97,7 @@ def live_team_totals(spark: SparkSession, root: str, slices: int = 4) -> DataFra
                                                F.col("batch_id")).alias("m")).select("team_id", "m.*")
 
 
-# Reference results in SQL over the raw table, for testing the jobs above.
+# Expected results stated in SQL over the raw tables, for testing the jobs above.
 TEAM_RUNNING_TOTALS_TTL_SQL = """
 WITH s AS (SELECT DISTINCT * FROM game_scores),
 g AS (SELECT team_id, event_time_millis AS t, score,

@@ -496,7 +496,7 @@ def attribute_feedback(spark: SparkSession, root: str) -> DataFrame:
         *visit, F.col("item").alias("product_id"), "reward", "rank", "context_vector")
 
 
-# Reference results in SQL over the raw tables, for testing the jobs above.
+# Expected results stated in SQL over the raw tables, for testing the jobs above.
 _FB = """
 fb AS (SELECT DISTINCT * FROM rec_feedback),
 fj AS (SELECT kafka_partition, kafka_offset, value,
