@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -86,9 +86,11 @@ def tfidf(docs: DataFrame, key: str, text: Column, pattern: str = r"(?U)\b\w\w+\
 def svd_embedding(weights: DataFrame, key: str, k: int = 10, prefix: str = "txt_") -> DataFrame:
     """Rank-``k`` SVD of the (document x term) weight matrix: each document's ``U S`` row.
 
-    Term indices come from ranking the distinct terms; the distributed
-    matrix is an ``IndexedRowMatrix`` keyed by the document key, so rows keep
-    their identity through the decomposition.  Signs are fixed so each
+    Term indices are positions in the sorted distinct terms (a distributed
+    sort, then ``zipWithIndex``, which numbers partitions in parallel instead
+    of ranking the vocabulary in one task, and gives the same numbers when
+    recomputed); the distributed matrix is an ``IndexedRowMatrix`` keyed by the
+    document key, so rows keep their identity through the decomposition.  Signs are fixed so each
     component's largest term loading is positive.
     """
     from pyspark.mllib.linalg import Vectors
@@ -96,13 +98,14 @@ def svd_embedding(weights: DataFrame, key: str, k: int = 10, prefix: str = "txt_
 
     spark = weights.sparkSession
     terms = weights.select("term").distinct()
-    idx = terms.select("term", (F.row_number().over(Window.orderBy("term")) - 1).alias("j"))
+    ordered = terms.orderBy("term").rdd.map(lambda r: r[0])
+    idx = spark.createDataFrame(ordered.zipWithIndex(), "term string, j long")
     n_terms = terms.count()
     rows = (weights.join(idx, "term").groupBy(key)
             .agg(F.sort_array(F.collect_list(F.struct("j", "weight"))).alias("entries")))
     rdd = rows.rdd.map(lambda r: IndexedRow(int(r[0]), Vectors.sparse(
         n_terms, [e[0] for e in r[1]], [float(e[1]) for e in r[1]])))
-    mat = IndexedRowMatrix(rdd)
+    mat = IndexedRowMatrix(rdd.cache())
     kk = max(1, min(k, n_terms, mat.numRows()))
     svd = mat.computeSVD(kk, computeU=True)
     s = svd.s.toArray()
