@@ -93,7 +93,7 @@ def load_daily_features(spark: SparkSession, readings: DataFrame, weather: DataF
     store.write(wx_rows.select(*[c.split()[0] for c in DAILY_WEATHER_SCHEMA.split(", ")]), "daily_weather", "day")
 
 
-def backfill(spark: SparkSession, root: str, store: FeatureStore, chunk_days: int = 120,
+def backfill(spark: SparkSession, root: str, store: FeatureStore, chunk_days: int = 366,
              reset: bool = False) -> DataFrame:
     """Load the whole reading history as a run of loads of ``chunk_days`` days each."""
     readings = read_table(spark, root, "air_readings")

@@ -51,3 +51,10 @@ def test_trainer_stream_equals_batch_fit(spark, tmp_path):
         assert np.allclose(got[k].a_inv, r.a_inv, atol=1e-9) and np.allclose(got[k].b, r.b, atol=1e-9)
     bad = store.quarantine().groupBy("reason").count().collect()
     assert bad and all(r.reason for r in bad)
+
+
+def test_bid_stream_tags_equal_batch_tags(spark):
+    from eventide.plans import bids
+    d = odd_dir()
+    got = bids.supplier_stream_tags(spark, d, slices=3)
+    assert_same(got, bids.bid_lateness_tags(spark, d).toPandas(), ["kafka_partition", "kafka_offset"])
