@@ -181,6 +181,8 @@ def linucb_solve(state: DataFrame, dim: int = DIM) -> DataFrame:
             yield pd.DataFrame({"arm": pdf["arm"].astype("int64"), "a_inv": [m.tolist() for m in inv],
                                 "b": [v.tolist() for v in b], "theta": [v.tolist() for v in theta]})
 
+    from eventide.session import ship_package
+    ship_package(state.sparkSession)
     return state.select("arm", "a", "b").mapInPandas(solve, schema)
 
 
@@ -236,6 +238,8 @@ def rank_requests(requests: DataFrame, id_cols: list[str], models: DataFrame, sc
     ``k``), ``arm`` and ``score``.
     """
     spark = requests.sparkSession
+    from eventide.session import ship_package
+    ship_package(spark)
     params = _model_arrays(models, dim)
     bc = spark.sparkContext.broadcast(params)
     extra = extra_cols or []

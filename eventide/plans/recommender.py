@@ -322,6 +322,8 @@ def replay_online(train: DataFrame, test: DataFrame, k: int = K, alpha: float =
     vector per arm, so it is bounded by the catalogue, never by the log.
     """
     spark = train.sparkSession
+    from eventide.session import ship_package
+    ship_package(spark)
     state = bd.linucb_stats(train.select("arm", "reward", "context_vector")).orderBy("arm").toPandas()
     if len(state) > bd.MAX_BROADCAST_ARMS:
         raise ValueError("too many arms to carry as replay state")

@@ -50,6 +50,8 @@ def _walk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 def tag_stream(bids: DataFrame) -> DataFrame:
     """Bids with event time ``t`` and partition time ``m``, computed by per-partition state."""
+    from eventide.session import ship_package
+    ship_package(bids.sparkSession)
     cols = [c.split()[0] for c in TAGGED_COLUMNS.split(", ")]
     with_t = bids.withColumn("t", F.unix_millis(local_ts("bid_time"))).withColumn("m", F.lit(None).cast("long"))
     return with_t.select(*cols).groupBy("kafka_partition").applyInPandasWithState(

@@ -195,6 +195,8 @@ def running_totals_stream(scores: DataFrame, ttl_ms: int = 3_600_000, expire_idl
     processing-time timeouts would keep an ``availableNow`` run alive, and the
     event-time gap rule already restarts idle teams.
     """
+    from eventide.session import ship_package
+    ship_package(scores.sparkSession)
     timeout = GroupStateTimeout.ProcessingTimeTimeout if expire_idle else GroupStateTimeout.NoTimeout
     return (dedup_messages(scores).select("team_id", "score", "event_time_millis")
             .groupBy("team_id").applyInPandasWithState(totals_with_ttl(ttl_ms, expire_idle), TOTALS_OUT,
@@ -258,6 +260,8 @@ def hot_streak_stream(scores: DataFrame, delay: str = "5 seconds", short_ms: int
     not after the player's last computed row also drops copies; the query
     needs only the one event-time watermark.
     """
+    from eventide.session import ship_package
+    ship_package(scores.sparkSession)
     s = (scores.select("user_id", "score", "event_time_millis")
          .withColumn("event_time", F.timestamp_millis("event_time_millis"))
          .withWatermark("event_time", delay))
