@@ -58,3 +58,15 @@ def test_bid_stream_tags_equal_batch_tags(spark):
     d = odd_dir()
     got = bids.supplier_stream_tags(spark, d, slices=3)
     assert_same(got, bids.bid_lateness_tags(spark, d).toPandas(), ["kafka_partition", "kafka_offset"])
+
+
+def test_bid_stream_totals_equal_batch_totals(spark):
+    from pyspark.sql import functions as F
+    from eventide.plans import bids
+    d = odd_dir()
+    live = bids.supplier_stats_live(spark, d, slices=3)
+    got = live.where(F.col("variant") == "table").select("window_start", "supplier", "total_price", "count")
+    want = bids.supplier_stats_table(spark, d).select("window_start", "supplier", "total_price", "count").toPandas()
+    assert_same(got, want, ["window_start", "supplier"])
+    n_streams = live.where(F.col("variant") == "streams").count()
+    assert n_streams == bids.supplier_stats_streams(spark, d).count()
