@@ -55,10 +55,13 @@ def daily_weather(hourly: DataFrame) -> DataFrame:
     """Per (location_id, day, lead_days): mean temperature and wind, wet hours, hours, issue date.
 
     Of several issues of one (station, hour, lead) the latest ``issued_at``
-    is kept; exact repeats count once.
+    is kept; exact repeats count once.  Each value is a ``max_by`` over
+    ``issued_at``, whose fixed-width buffers keep the reduction a hash
+    aggregate (one issue time never carries two different forecasts).
     """
     latest = (hourly.groupBy("location_id", "forecast_for", "lead_days")
-              .agg(F.max(F.struct("issued_at", "temperature_2m", "wind_speed_10m", "precipitation")).alias("r")))
+              .agg(F.struct(*[F.max_by(c, "issued_at").alias(c)
+                              for c in ("temperature_2m", "wind_speed_10m", "precipitation")]).alias("r")))
     return (latest.groupBy("location_id", F.to_date("forecast_for").alias("day"), "lead_days")
             .agg(mean_rounded("r.temperature_2m", 2).alias("temperature_2m"),
                  mean_rounded("r.wind_speed_10m", 2).alias("wind_speed_10m"),
