@@ -60,11 +60,13 @@ def one_hot(c: str, values: list[str], prefix: str | None = None) -> list[Column
 
 
 def save_encoder(spark: SparkSession, enc: Encoder, path: str) -> None:
-    spark.createDataFrame([(enc.to_json(),)], "state string").coalesce(1).write.mode("errorifexists").text(path)
+    from eventide.session import write_pointer
+    write_pointer(spark, path, enc.to_json())
 
 
 def load_encoder(spark: SparkSession, path: str) -> Encoder:
-    return Encoder.from_json(spark.read.text(path).first()[0])
+    from eventide.session import read_pointer
+    return Encoder.from_json(read_pointer(spark, path))
 
 
 def tfidf(docs: DataFrame, key: str, text: Column, pattern: str = r"(?U)\b\w\w+\b") -> DataFrame:

@@ -52,15 +52,10 @@ class FeatureStore:
         self.root = root.rstrip("/")
 
     def _generation(self) -> str:
-        pointer = f"{self.root}/_generation"
-        if session.exists(self.spark, pointer):
-            return self.spark.read.text(pointer).first()[0]
-        return "g0"
+        return session.read_pointer(self.spark, f"{self.root}/_generation") or "g0"
 
     def reset(self) -> None:
-        gen = f"g-{uuid.uuid4().hex}"
-        self.spark.createDataFrame([(gen,)], "g string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/_generation")
+        session.write_pointer(self.spark, f"{self.root}/_generation", f"g-{uuid.uuid4().hex}")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{self._generation()}/{table}"

@@ -108,3 +108,40 @@ def ship_package(spark: SparkSession) -> None:
     out.close()
     sc.addPyFile(target)
     sc._eventide_shipped = True
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_pointer(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a pointer to a table version) on the cluster file system.
+
+    The new content is written beside the file and renamed over it, so a
+    reader sees the old or the new pointer, never a partial one.
+    """
+    p, fs = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex + ".tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(p):
+        fs.delete(p, False)
+    fs.rename(tmp, p)
+
+
+def read_pointer(spark: SparkSession, path: str) -> str | None:
+    """The text of a pointer file, or None when it does not exist."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8").strip()

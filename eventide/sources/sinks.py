@@ -57,18 +57,17 @@ def write_versioned(df: DataFrame, base: str, partition_by: list[str] | None = N
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(folder)
-    spark.createDataFrame([(folder,)], "path string").coalesce(1).write.mode("overwrite").text(
-        f"{base.rstrip('/')}/_current")
+    from eventide.session import write_pointer
+    write_pointer(spark, f"{base.rstrip('/')}/_current", folder)
     return folder
 
 
 def read_versioned(spark: SparkSession, base: str, schema: str | None = None) -> DataFrame | None:
     """The current version of a table written by ``write_versioned``, or None if there is none."""
-    from eventide.session import exists
-    pointer = f"{base.rstrip('/')}/_current"
-    if not exists(spark, pointer):
+    from eventide.session import read_pointer
+    folder = read_pointer(spark, f"{base.rstrip('/')}/_current")
+    if folder is None:
         return None
-    folder = spark.read.text(pointer).first()[0]
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(folder)
 

@@ -68,9 +68,8 @@ class BoardStore:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _current(self, name: str) -> str | None:
-        from eventide.session import exists
-        p = f"{self.root}/{name}/_current"
-        return self.spark.read.text(p).first()[0] if exists(self.spark, p) else None
+        from eventide.session import read_pointer
+        return read_pointer(self.spark, f"{self.root}/{name}/_current")
 
     def read(self, name: str, schema: str) -> DataFrame:
         cur = self._current(name)
@@ -89,8 +88,8 @@ class BoardStore:
     def publish(self, name: str, df: DataFrame, batch_id: int) -> None:
         folder = f"{self.root}/{name}/batch={batch_id}"
         df.write.mode("overwrite").parquet(folder)
-        self.spark.createDataFrame([(folder,)], "p string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/{name}/_current")
+        from eventide.session import write_pointer
+        write_pointer(self.spark, f"{self.root}/{name}/_current", folder)
 
     def changes(self) -> DataFrame:
         return scan_or_empty(self.spark, f"{self.root}/changes", CHANGE_SCHEMA)

@@ -24,9 +24,8 @@ class ChangeStore:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _pointer(self, table: str) -> str | None:
-        from eventide.session import exists
-        p = f"{self.root}/{table}/_current"
-        return self.spark.read.text(p).first()[0] if exists(self.spark, p) else None
+        from eventide.session import read_pointer
+        return read_pointer(self.spark, f"{self.root}/{table}/_current")
 
     def newest(self, table: str) -> DataFrame:
         cur = self._pointer(table)
@@ -39,8 +38,8 @@ class ChangeStore:
     def write(self, table: str, df: DataFrame, version: int) -> None:
         folder = f"{self.root}/{table}/v={version}"
         df.write.mode("overwrite").parquet(folder)
-        self.spark.createDataFrame([(folder,)], "p string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/{table}/_current")
+        from eventide.session import write_pointer
+        write_pointer(self.spark, f"{self.root}/{table}/_current", folder)
 
     def current(self, table: str, time_cols: tuple[str, ...] = ()) -> DataFrame:
         """The table as it stands: newest rows, deleted keys left out, typed."""
