@@ -575,3 +575,20 @@ LINUCB_FIT_SQL = f"""
 WITH {_FIT}
 SELECT am.arm, CAST(bv.events AS BIGINT) AS events, am.a, bv.b FROM am JOIN bv ON am.arm = bv.arm
 """
+
+
+def linucb_trainer_stream(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+    """The trainer run as a stream: history first, then the feedback topic replayed; the published store."""
+    from eventide import session
+    from eventide.streaming import trainer
+    from eventide.streaming.sources import file_topic, stage_replay
+    src = stage_replay(read_table(spark, root, "rec_feedback"),
+                       session.state_path(spark, "replay", "feedback", fresh=True), slices)
+    store = trainer.TrainerStore(spark, session.state_path(spark, "trainer", fresh=True))
+    feed = file_topic(spark, src, "rec_feedback")
+    feed = (feed.withColumn("_arrival", F.col("kafka_timestamp").cast("timestamp")).withWatermark("_arrival", "1 hour")
+            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]).drop("_arrival"))
+    q = trainer.run_trainer(spark, history_events(spark, root), feed, store,
+                            session.state_path(spark, "checkpoints", "trainer", fresh=True), available_now=True)
+    q.awaitTermination()
+    return store.read("models", trainer.MODEL_SCHEMA)
