@@ -184,6 +184,8 @@ def feature_sweep(spark: SparkSession, root: str) -> DataFrame:
     for model in models:
         m = fc.regression_metrics(fc.predict(model, test), "pm2_5", "prediction").first()
         maes.append(None if m.mae is None else _round2(m.mae))
+    for df in (train, test, frame):
+        df.unpersist()
     chosen = fc.choose_feature_set(maes)
     rows = [(i + 1, ",".join(cols), maes[i], i == chosen) for i, cols in enumerate(SWEEP_SETS)]
     return spark.createDataFrame(rows, "position int, features string, mae double, chosen boolean")
@@ -201,7 +203,7 @@ def horizon_sweep(spark: SparkSession, root: str, leads: list[int] = air.LEADS)
     The fourteen fits are independent, so they are submitted together.
     """
     daily = air.daily_means(spark, root).select("location_id", "day", "pm2_5").cache()
-    splits, counts, jobs = [], [], []
+    splits, counts, jobs, cached = [], [], [], []
     for lead in leads:
         frame = air.training_rows(spark, root, lead)
         lag = ft.calendar_lags(daily, ["location_id"], "day", "pm2_5", [lead], ["lag"]).select(
@@ -209,6 +211,7 @@ def horizon_sweep(spark: SparkSession, root: str, leads: list[int] = air.LEADS)
         rows = frame.join(lag, ["location_id", "day"]).cache()
         train, test = fc.ordered_split(rows)
         train, test = train.cache(), test.cache()
+        cached += [rows, train, test]
         splits.append(test)
         counts.append(rows.count())
         jobs += [(train, WEATHER + ["is_weekend"]), (train, WEATHER + ["is_weekend", "lag"])]
@@ -220,6 +223,8 @@ def horizon_sweep(spark: SparkSession, root: str, leads: list[int] = air.LEADS)
             m = fc.regression_metrics(fc.predict(model, splits[i]), "pm2_5", "prediction").first()
             maes.append(None if m.mae is None else _round2(m.mae))
         out.append((lead, counts[i], maes[0], maes[1]))
+    for df in [daily, *cached]:
+        df.unpersist()
     return spark.createDataFrame(out, "lead_days int, rows bigint, mae_without double, mae_with double")
 
 
@@ -229,6 +234,7 @@ def train_served_models(spark: SparkSession, root: str) -> dict[str, object]:
     train, _ = fc.ordered_split(frame)
     versions = list(MODEL_FEATURES)
     models = fc.fit_many([(train, MODEL_FEATURES[v]) for v in versions], "pm2_5")
+    frame.unpersist()
     return dict(zip(versions, models))
 
 
