@@ -52,9 +52,9 @@ def ordered_split(df: DataFrame, day: str = "day", test_fraction: float = 0.2) -
 class TreeParams:
     """Boosted-tree settings; fixed seeds keep fits reproducible."""
 
-    max_iter: int = 25
-    max_depth: int = 4
-    step_size: float = 0.15
+    max_iter: int = 20
+    max_depth: int = 3
+    step_size: float = 0.2
     seed: int = 42
 
 
