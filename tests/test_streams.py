@@ -70,3 +70,21 @@ def test_bid_stream_totals_equal_batch_totals(spark):
     assert_same(got, want, ["window_start", "supplier"])
     n_streams = live.where(F.col("variant") == "streams").count()
     assert n_streams == bids.supplier_stats_streams(spark, d).count()
+
+
+def test_dashboard_stream_last_refresh_equals_batch(spark):
+    from pyspark.sql import functions as F
+    from eventide.functions.core import iso_ts
+    from eventide.plans import sales
+    d = odd_dir()
+    snaps = sales.live_sales_stream(spark, d, slices=3).orderBy("batch_id").collect()
+    assert snaps and snaps[0].d_orders == snaps[0].orders
+    last = snaps[-1]
+    items = sales.current_items(spark, d)
+    now = items.select(F.max(iso_ts("created_at"))).first()[0]
+    recent = items.where((iso_ts("created_at") >= F.lit(now) - F.expr("INTERVAL 5 minutes"))
+                         & (iso_ts("created_at") <= F.lit(now)))
+    want = sales.kpis(sales.star_items(recent, sales.current_users(spark, d),
+                                       spark.read.parquet(f"{d}/catalog_products.parquet"))).first()
+    assert (last.orders, last.items, last.sales) == (want.orders, want.items, want.sales)
+    assert last.refresh_at == now
