@@ -54,3 +54,26 @@ def test_team_totals_stream_matches_batch_for_last_run(spark):
     last = runs.groupBy("team_id").agg(F.max_by("total_score", "run_start").alias("t")).collect()
     # late rounds can reach a team after its restart, so compare only teams without late rounds
     assert set(streamed) == {r.team_id for r in last}
+
+
+def test_board_stream_resumes_from_its_checkpoint(spark, tmp_path):
+    import uuid
+    from eventide.streaming import boards as sb
+    from eventide.streaming.sources import file_topic, stage_replay
+    d = odd_dir()
+    base = f"file://{tmp_path}/{uuid.uuid4().hex}"
+    raw = spark.read.parquet(f"{d}/game_scores.parquet")
+    cut = raw.selectExpr("percentile_approx(kafka_timestamp, 0.5)").first()[0]
+    store = sb.BoardStore(spark, base + "/store")
+    # first run sees half of the topic, then stops
+    stage_replay(raw.where(F.col("kafka_timestamp") <= F.lit(cut)), base + "/src", 2)
+    sb.run_live_boards(file_topic(spark, base + "/src", "game_scores"), store, base + "/ckpt").awaitTermination()
+    first = store.last_batch()
+    # the topic grows; the restarted query reads only what it has not read
+    stage_replay(raw.where(F.col("kafka_timestamp") > F.lit(cut)), base + "/src", 2)
+    sb.run_live_boards(file_topic(spark, base + "/src", "game_scores"), store, base + "/ckpt").awaitTermination()
+    assert store.last_batch() > first
+    got = [(r.rnk, r.team_id, r.total_score) for r in store.read("top_teams", sb.board_schema("top_teams"))
+           .orderBy("rnk").collect()]
+    want = [(r.rnk, r.team_id, r.total_score) for r in game.top_teams_board(spark, d).orderBy("rnk").collect()]
+    assert got == want
