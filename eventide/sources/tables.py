@@ -49,7 +49,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan one stored table; selecting columns up front keeps the scan narrow."""
+    """Scan one stored table; selecting columns up front keeps the scan narrow.
+
+    Stored times are zone-less UTC, and the jobs' hours and days are UTC
+    hours and days, so the session time zone is pinned to UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
