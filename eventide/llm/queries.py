@@ -7,13 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import contamination, languages, neighbours, pseudonyms, shards, simhash, token_counts, url_rules
+from eventide.llm import (
+    contamination, languages, neighbours, pieces, pseudonyms, shards, simhash, token_counts, url_rules)
 from eventide.sources.tables import read_table
 
 
-def _definition(spark: SparkSession, name: str, folder: str | None) -> str:
-    """The text of a vocabulary file in a folder, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """The content of a vocabulary file in a folder, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
@@ -23,10 +24,23 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), 10)
 
 
+def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text again.
+
+    The model writes spaces as U+2581, so that character comes back as a space.
+    """
+    model = vocabulary("piece_bpe_32k.model", tokenizer_dir)
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    ids = docs.withColumn("piece_ids", pieces.encode(spark, F.col("text"), model))
+    back = ids.withColumn("back", pieces.decode(spark, F.col("piece_ids"), model))
+    return back.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
+                       F.col("back").eqNullSafe(F.translate("text", pieces.SPACE, " ")).alias("round_trip"))
+
+
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 512-token context."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    n = token_counts.token_counts(spark, F.col("text"), _definition(spark, "byte_bpe_50k.json", tokenizer_dir))
+    n = token_counts.token_counts(spark, F.col("text"), vocabulary("byte_bpe_50k.json", tokenizer_dir).decode())
     return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                        n.alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > 512)
 

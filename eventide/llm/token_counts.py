@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
@@ -33,43 +33,59 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-def count_tokens(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
-    """Tokens that byte-pair merging leaves of a list of symbols.
+def merge_pairs(symbols: list[str | None], rank: Callable[[str, str], float | None]) -> int:
+    """Merge adjacent symbols in place by rank, lowest first, and count the merges.
 
     The heap gives the adjacent pair of lowest rank, the leftmost of equals;
     the linked list gives its neighbours.  A popped pair that earlier merges
-    have changed is passed over.
+    have changed is passed over.  A merged symbol stands at its first place,
+    the places after it become None.
     """
     n = len(symbols)
-    after, before, alive = list(range(1, n + 1)), list(range(-1, n - 1)), [True] * n
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
     heap = [(r, i, symbols[i], symbols[i + 1]) for i in range(n - 1)
-            if (r := ranks.get((symbols[i], symbols[i + 1]))) is not None]
+            if (r := rank(symbols[i], symbols[i + 1])) is not None]
     heapq.heapify(heap)
     merges = 0
     while heap:
         _, i, left, right = heapq.heappop(heap)
         j = after[i]
-        if not alive[i] or j >= n or symbols[i] != left or symbols[j] != right:
+        if j >= n or symbols[i] != left or symbols[j] != right:
             continue
-        symbols[i] = joined = left + right
-        alive[j] = False
+        symbols[i], symbols[j] = joined, _ = left + right, None
         k = after[i] = after[j]
         merges += 1
         if k < n:
             before[k] = i
-            if (r := ranks.get((joined, symbols[k]))) is not None:
+            if (r := rank(joined, symbols[k])) is not None:
                 heapq.heappush(heap, (r, i, joined, symbols[k]))
         h = before[i]
-        if h >= 0 and (r := ranks.get((symbols[h], joined))) is not None:
+        if h >= 0 and (r := rank(symbols[h], joined)) is not None:
             heapq.heappush(heap, (r, h, symbols[h], joined))
-    return n - merges
+    return merges
 
 
-def load_vocabulary(definition: str) -> tuple[dict[tuple[str, str], int], list[str]]:
-    """Merge ranks, and the special strings that count as one token wherever they stand."""
+class Counts(dict):
+    """Token counts of pieces, worked out when first asked for."""
+
+    def __init__(self, ranks: dict[tuple[str, str], int]):
+        self.rank = lambda left, right: ranks.get((left, right))
+        self.symbol = byte_symbols()
+
+    def __missing__(self, piece: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        symbols = [self.symbol[b] for b in piece.encode()]
+        self[piece] = n = len(symbols) - merge_pairs(symbols, self.rank)
+        return n
+
+
+@functools.lru_cache(1)
+def load_vocabulary(definition: str) -> tuple[Counts, list[str]]:
+    """Counts under a vocabulary, and the special strings that are one token wherever they stand."""
     model = json.loads(definition)
     merges = (m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"])
-    return ({tuple(m): rank for rank, m in enumerate(merges)},
+    return (Counts({tuple(m): rank for rank, m in enumerate(merges)}),
             [t["content"] for t in model.get("added_tokens") or []])
 
 
@@ -85,19 +101,9 @@ def token_counts(spark: SparkSession, text: Column, definition: str) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks, special = load_vocabulary(shared.value)
+        counts, special = load_vocabulary(shared.value)
         pieces = regex.compile(SPLIT).findall
         parts = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        symbol = byte_symbols()
-
-        class Counts(dict):
-            def __missing__(self, piece: str) -> int:
-                if len(self) >= REMEMBERED:
-                    self.clear()
-                self[piece] = n = count_tokens([symbol[b] for b in piece.encode()], ranks)
-                return n
-
-        counts = Counts()
         for texts in batches:
             sums = []
             for t in texts.to_pylist():
