@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    contamination, languages, neighbours, pieces, pseudonyms, shards, simhash, token_counts, url_rules)
+    contamination, languages, neighbours, pieces, pseudonyms, repeats, shards, simhash, token_counts,
+    url_rules)
 from eventide.sources.tables import read_table
 
 
@@ -106,3 +107,12 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every document."""
     found = simhash.near_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
