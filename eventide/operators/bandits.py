@@ -34,7 +34,7 @@ MAX_BROADCAST_ARMS = 200_000
 
 # ---------------------------------------------------------------- decoding
 
-FEEDBACK_FIELDS = "event_id string, product_id string, reward string, context_vector string, timestamp bigint"
+_NUMBER = r"^(BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
 def decode_feedback(messages: DataFrame, dim: int = DIM) -> DataFrame:
@@ -45,29 +45,35 @@ def decode_feedback(messages: DataFrame, dim: int = DIM) -> DataFrame:
     ``bad_vector_value``.  Unknown extra fields are ignored.  Typed fields are
     filled only for ``ok`` rows.
     """
-    v = F.col("value")
-    obj = F.from_json(v, "map<string,string>")
-    rec = F.from_json(v, FEEDBACK_FIELDS)
-    m = messages.select("*", obj.alias("_obj"), rec.alias("_r"))
-    pid, reward, vec = F.col("_r.product_id"), F.col("_r.reward"), F.col("_r.context_vector")
-    entries = F.from_json(vec, "array<string>")
-    nums = F.transform(entries, lambda x: F.when(x.rlike(r"^-?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"),
-                                                 x.cast("double")))
-    reason = (F.when(F.col("_obj").isNull(), F.lit("undecodable"))
-              .when(pid.isNull() | ~pid.rlike(r"^-?\d{1,18}$"), F.lit("bad_product_id"))
-              .when(reward.isNull() | ~reward.isin("0", "1"), F.lit("bad_reward"))
-              .when(vec.isNull(), F.lit("null_vector"))
-              .when(F.coalesce(F.json_array_length(vec), F.lit(-1)) != dim, F.lit("bad_vector_length"))
-              .when(F.exists(nums, lambda x: x.isNull()), F.lit("bad_vector_value")))
-    ok = reason.isNull()
+    # The parser ignores what follows a value; only one whole value fits both into a list and into an object.
+    in_list = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit("}")))
+    m = messages.select("*", F.when(in_list.isNotNull(), F.try_variant_get(in_object, "$.v", "variant")).alias("_v"))
+
+    def field(name: str, kind: str) -> Column:
+        return F.try_variant_get("_v", f"$.{name}", kind)
+
+    def is_number(x: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(x).rlike(_NUMBER), F.lit(False))
+
+    pid, reward = field("product_id", "string"), field("reward", "double")
+    vec, entries = field("context_vector", "variant"), field("context_vector", "array<variant>")
+    reason = (F.when(~F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)), F.lit("undecodable"))
+              .when(pid.isNull() | ~pid.rlike(r"\A-?\d+\z") | pid.try_cast("long").isNull(), F.lit("bad_product_id"))
+              .when(~is_number(field("reward", "variant")) | ~reward.isin(0.0, 1.0), F.lit("bad_reward"))
+              .when(vec.isNull() | (F.schema_of_variant(vec) == "VOID"), F.lit("null_vector"))
+              .when(F.coalesce(F.size(entries), F.lit(-1)) != dim, F.lit("bad_vector_length"))
+              .when(F.exists(entries, lambda x: ~is_number(x)), F.lit("bad_vector_value")))
+    m = m.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
     return m.select(
         *[c for c in messages.columns if c != "value"], "value",
-        F.when(ok, F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"), reason.alias("reason"),
-        F.when(ok, F.col("_r.event_id")).alias("event_id"),
-        F.when(ok, pid.cast("long")).alias("product_id"),
+        F.when(ok, F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"), "reason",
+        F.when(ok, field("event_id", "string")).alias("event_id"),
+        F.when(ok, pid.try_cast("long")).alias("product_id"),
         F.when(ok, reward.cast("int")).alias("reward"),
-        F.when(ok, nums).alias("context_vector"),
-        F.when(ok, F.col("_r.timestamp")).alias("timestamp"))
+        F.when(ok, field("context_vector", "array<double>")).alias("context_vector"),
+        F.when(ok, field("timestamp", "long")).alias("timestamp"))
 
 
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -82,12 +88,13 @@ def parse_history_lines(lines: DataFrame, dim: int = DIM) -> DataFrame:
     """
     f = F.split(F.col("line"), ",", -1)
     ctx = F.slice(f, 2, dim)
-    prod, rew = F.element_at(f, dim + 2), F.element_at(f, dim + 3)
+    prod, rew = F.get(f, dim + 1), F.get(f, dim + 2)
     good = ((F.size(f) >= dim + 3) & (F.element_at(f, 1) != "event_id")
-            & F.forall(ctx, lambda x: x.rlike(_DECIMAL)) & rew.rlike(r"^[+-]?\d{1,9}$"))
+            & F.forall(ctx, lambda x: x.rlike(_DECIMAL)) & rew.rlike(r"\A[+-]?\d+\z")
+            & rew.try_cast("int").isNotNull())
     return lines.where(good).select(
         "line_number", F.element_at(f, 1).alias("event_id"), prod.alias("product_id"),
-        rew.cast("int").alias("reward"),
+        rew.try_cast("int").alias("reward"),
         F.transform(ctx, lambda x: F.trim(x).cast("double")).alias("context_vector"),
         F.lit(0).cast("long").alias("timestamp"))
 

@@ -26,6 +26,7 @@ class FeatureView:
     ts: str | None = None
     ttl_ms: int = 0
     source: DataFrame | None = None
+    at: str | None = None  # the request's time to look up at, if not the one of the whole request
     on_demand: dict[str, Callable[[], Column]] = field(default_factory=dict)
 
 
@@ -58,6 +59,6 @@ def historical_features(entities: DataFrame, entity_ts: str, views: list[Feature
             out = out.select("*", *[v.on_demand[c]().alias(f"{view_name}__{c}") for c in cols])
             continue
         src = v.source.select(*v.keys, v.ts, *[F.col(c).alias(f"{view_name}__{c}") for c in cols])
-        out = point_in_time_join(out, src, list(v.keys), entity_ts, v.ts, [f"{view_name}__{c}" for c in cols],
+        out = point_in_time_join(out, src, list(v.keys), v.at or entity_ts, v.ts, [f"{view_name}__{c}" for c in cols],
                                  v.ttl_ms, bucket_ms)
     return out

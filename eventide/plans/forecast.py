@@ -119,7 +119,7 @@ def feature_views(spark: SparkSession, root: str) -> list[fv.FeatureView]:
     daq = air.daily_air_quality(spark, root).withColumn("t", air.day_ms("day"))
     return [
         fv.FeatureView("daily_weather", ("location_id", "lead_days"), "t", air.WEATHER_TTL_MS, wx),
-        fv.FeatureView("daily_air_quality", ("location_id",), "t", air.WEATHER_TTL_MS, daq),
+        fv.FeatureView("daily_air_quality", ("location_id",), "t", air.WEATHER_TTL_MS, daq, at="run_t"),
         fv.FeatureView("calendar", on_demand={
             "is_weekend": lambda: F.when(F.weekday("day") >= 5, 1.0).otherwise(0.0),
             "day_of_week": lambda: F.weekday("day")}),
@@ -132,10 +132,14 @@ FEATURE_REFS = ["daily_weather:temperature_2m", "daily_weather:wind_speed_10m",
 
 
 def historical_features(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast requests with every referenced feature, each fetched once, as of the request day."""
-    req = air.forecast_requests(spark, root).withColumn("t", air.day_ms("day"))
+    """Forecast requests with every referenced feature, each fetched once.
+
+    Weather and calendar are those of the forecast day; measured values are
+    looked up at the run date, so a request sees nothing measured after it.
+    """
+    req = air.forecast_requests(spark, root).withColumns({"t": air.day_ms("day"), "run_t": air.day_ms("as_of")})
     out = fv.historical_features(req, "t", feature_views(spark, root), FEATURE_REFS, bucket_ms=30 * air.DAY_MS)
-    return out.drop("t")
+    return out.drop("t", "run_t")
 
 
 def pin_training_set(spark: SparkSession, root: str) -> DataFrame:

@@ -7,14 +7,17 @@ checkpoint under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide import session
 from eventide.functions.core import distinct_messages, ms_to_ts
 from eventide.sources.tables import read_table
 from eventide.streaming import boards as sb
-from eventide.streaming.sources import file_topic, stage_replay
+from eventide.streaming.sources import file_topic, replay
 
 #: A team idle for longer than this restarts its running total from zero.
 TEAM_TTL_MS = 60 * 60 * 1000
@@ -53,45 +56,39 @@ def team_running_totals_ttl(spark: SparkSession, root: str) -> DataFrame:
     return running_totals_ttl(s)
 
 
-def _replay(spark: SparkSession, root: str, name: str, slices: int) -> str:
-    path = session.state_path(spark, "replay", name, fresh=True)
-    return stage_replay(read_table(spark, root, "game_scores"), path, slices)
+def _replayed(spark: SparkSession, root: str, start: Callable[[DataFrame, str], StreamingQuery], slices: int) -> None:
+    """Replay the score topic: ``start`` gets the stream and its checkpoint folder for every slice."""
+    path = session.state_path(spark, "replay", "scores", fresh=True)
+    checkpoint = session.state_path(spark, "checkpoints", "scores", fresh=True)
+    replay(read_table(spark, root, "game_scores"), path,
+           lambda: start(file_topic(spark, path, "game_scores"), checkpoint), slices)
 
 
 def live_board_changes(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
     """The score stream replayed through the live boards: only the ranks that changed, per refresh."""
-    src = _replay(spark, root, "scores", slices)
     store = sb.BoardStore(spark, session.state_path(spark, "live_boards", fresh=True))
-    q = sb.run_live_boards(file_topic(spark, src, "game_scores"), store,
-                           session.state_path(spark, "checkpoints", "live_boards", fresh=True))
-    q.awaitTermination()
+    _replayed(spark, root, lambda scores, checkpoint: sb.run_live_boards(scores, store, checkpoint), slices)
     return store.changes().select("batch_id", "board", "rnk", "row")
 
 
 def live_hot_streaks(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
     """The hot-streak board after the score stream, with rows released by a 5-second watermark."""
-    src = _replay(spark, root, "scores", slices)
     store = sb.BoardStore(spark, session.state_path(spark, "hot_streaks", fresh=True))
-    stream = sb.hot_streak_stream(file_topic(spark, src, "game_scores"))
-    q = (stream.writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: sb.apply_streak_batch(store, df, bid))
-         .option("checkpointLocation", session.state_path(spark, "checkpoints", "hot_streaks", fresh=True))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _replayed(spark, root, lambda scores, checkpoint: (
+        sb.hot_streak_stream(scores).writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: sb.apply_streak_batch(store, df, bid))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()), slices)
     return store.read("hot_streaks", "rnk bigint, user_id string, short_term_avg double, long_term_avg double, "
                                      "hotness double")
 
 
 def live_team_totals(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
     """The score stream replayed through the per-team TTL state: each team's latest running total."""
-    src = _replay(spark, root, "scores", slices)
     out = session.state_path(spark, "team_totals", fresh=True)
-    q = (sb.running_totals_stream(file_topic(spark, src, "game_scores"), expire_idle=False)
-         .writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: df.withColumn("batch_id", F.lit(bid)).write.mode("append").parquet(out))
-         .option("checkpointLocation", session.state_path(spark, "checkpoints", "team_totals", fresh=True))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _replayed(spark, root, lambda scores, checkpoint: (
+        sb.running_totals_stream(scores, expire_idle=False).writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: df.withColumn("batch_id", F.lit(bid)).write.mode("append").parquet(out))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()), slices)
     got = spark.read.parquet(out)
     return got.groupBy("team_id").agg(F.max_by(F.struct("total_score", "rounds", "last_event_time"),
                                                F.col("batch_id")).alias("m")).select("team_id", "m.*")

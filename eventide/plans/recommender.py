@@ -473,29 +473,24 @@ def product_text_embedding(spark: SparkSession, root: str, k: int = 10) -> DataF
     return svd_embedding(tfidf(p, "product_id", text), "product_id", k)
 
 
-def attribute(impressions: DataFrame, clicks: DataFrame, visit: list[str]) -> DataFrame:
-    """One event per visit: the best-ranked clicked item with reward 1, else the first item with reward 0."""
-    c = clicks.select(*visit, "item", F.lit(True).alias("_clicked"))
-    j = impressions.join(c, [*visit, "item"], "left")
-    best = j.groupBy(*visit).agg(F.min(F.struct(F.col("_clicked").isNull().alias("_miss"), F.col("rank"),
-                                                F.col("item"))).alias("m"))
-    return best.select(*visit, F.col("m.item").alias("item"),
-                       F.when(F.col("m._miss"), 0).otherwise(1).alias("reward"), F.col("m.rank").alias("rank"))
+def attribute(shown: DataFrame, visit: list[str], order: list[str], carried: list[str]) -> DataFrame:
+    """One event per visit: the best-ranked clicked item with reward 1, else the first item with reward 0.
+
+    ``shown`` has a row for each item with ``clicked``; ``order`` ranks them.
+    """
+    best = F.min(F.struct((~F.col("clicked")).alias("_missed"), *order, *carried)).alias("m")
+    return shown.groupBy(*visit).agg(best).select(
+        *visit, *[F.col(f"m.{c}").alias(c) for c in carried], F.when(F.col("m._missed"), 0).otherwise(1).alias("reward"))
 
 
 def attribute_feedback(spark: SparkSession, root: str) -> DataFrame:
-    """Each live visit's five shown products reduced to one feedback event.
+    """Each visit's feedback messages reduced to one event.
 
-    Shown items are the visit's top five by LinUCB; the clicked item is the
-    logged product when the logged reward is 1.
+    A visit is what shares an event id; its items rank in the order of their messages.
     """
-    visit = ["kafka_partition", "kafka_offset"]
-    shown = recommend_top5(spark, root).select(*visit, F.col("arm").alias("item"), "rank")
-    live = live_events(spark, root)
-    clicks = live.where(F.col("reward") == 1).select(*visit, F.col("arm").alias("item"))
-    ev = attribute(shown, clicks, visit)
-    return ev.join(live.select(*visit, "context_vector"), visit).select(
-        *visit, F.col("item").alias("product_id"), "reward", "rank", "context_vector")
+    shown = (feedback_decode_quarantine(spark, root).where("status = 'ok'")
+             .withColumn("clicked", F.col("reward") == 1))
+    return attribute(shown, ["event_id"], ["kafka_partition", "kafka_offset"], ["product_id", "context_vector"])
 
 
 # Expected results stated in SQL over the raw tables, for testing the jobs above.
@@ -509,8 +504,10 @@ fr AS (SELECT *,
          CASE WHEN is_obj THEN json_extract(value, '$.context_vector') END AS cv FROM fj),
 fq AS (SELECT *,
          CASE WHEN NOT is_obj THEN 'undecodable'
-              WHEN pid IS NULL OR NOT regexp_full_match(pid, '-?[0-9]{1,18}') THEN 'bad_product_id'
-              WHEN rw IS NULL OR CAST(rw AS VARCHAR) NOT IN ('0', '1') THEN 'bad_reward'
+              WHEN pid IS NULL OR NOT regexp_full_match(pid, '-?[0-9]+')
+                   OR TRY_CAST(pid AS BIGINT) IS NULL THEN 'bad_product_id'
+              WHEN NOT coalesce(json_type(rw) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                                 AND TRY_CAST(CAST(rw AS VARCHAR) AS DOUBLE) IN (0, 1), false) THEN 'bad_reward'
               WHEN cv IS NULL OR json_type(cv) = 'NULL' THEN 'null_vector'
               WHEN json_type(cv) <> 'ARRAY' OR json_array_length(cv) <> 15 THEN 'bad_vector_length'
               WHEN NOT list_bool_and(list_transform(range(15),
@@ -521,7 +518,7 @@ fd AS (SELECT kafka_partition, kafka_offset, CASE WHEN reason IS NULL THEN 'ok'
               reason,
               CASE WHEN reason IS NULL THEN json_extract_string(value, '$.event_id') END AS event_id,
               CASE WHEN reason IS NULL THEN CAST(pid AS BIGINT) END AS product_id,
-              CASE WHEN reason IS NULL THEN CAST(CAST(rw AS VARCHAR) AS INTEGER) END AS reward,
+              CASE WHEN reason IS NULL THEN CAST(CAST(CAST(rw AS VARCHAR) AS DOUBLE) AS INTEGER) END AS reward,
               CASE WHEN reason IS NULL THEN CAST(cv AS DOUBLE[]) END AS context_vector,
               CASE WHEN reason IS NULL THEN CAST(json_extract(value, '$.timestamp') AS BIGINT) END AS timestamp
        FROM fq)"""
@@ -530,14 +527,14 @@ FEEDBACK_DECODE_QUARANTINE_SQL = f"WITH {_FB} SELECT * FROM fd"
 
 _HL = r"""
 hs AS (SELECT line_number, string_split(line, ',') AS f FROM rec_history_lines),
-hp AS (SELECT line_number, f[1] AS event_id, f[17] AS product_id, CAST(f[18] AS INTEGER) AS reward,
+hp AS (SELECT line_number, f[1] AS event_id, f[17] AS product_id, TRY_CAST(f[18] AS INTEGER) AS reward,
               list_transform(f[2:16], lambda x: CAST(trim(x) AS DOUBLE)) AS context_vector,
               CAST(0 AS BIGINT) AS timestamp
        FROM hs
        WHERE len(f) >= 18 AND f[1] <> 'event_id'
          AND list_bool_and(list_transform(f[2:16],
                  lambda x: regexp_full_match(x, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')))
-         AND regexp_full_match(f[18], '[+-]?[0-9]{1,9}'))"""
+         AND regexp_full_match(f[18], '[+-]?[0-9]+') AND TRY_CAST(f[18] AS INTEGER) IS NOT NULL)"""
 
 HISTORY_LINES_PARSE_SQL = f"WITH {_HL} SELECT * FROM hp"
 
@@ -581,14 +578,12 @@ def linucb_trainer_stream(spark: SparkSession, root: str, slices: int = 4) -> Da
     """The trainer run as a stream: history first, then the feedback topic replayed; the published store."""
     from eventide import session
     from eventide.streaming import trainer
-    from eventide.streaming.sources import file_topic, stage_replay
-    src = stage_replay(read_table(spark, root, "rec_feedback"),
-                       session.state_path(spark, "replay", "feedback", fresh=True), slices)
+    from eventide.streaming.boards import dedup_messages
+    from eventide.streaming.sources import file_topic, replay
+    src = session.state_path(spark, "replay", "feedback", fresh=True)
     store = trainer.TrainerStore(spark, session.state_path(spark, "trainer", fresh=True))
-    feed = file_topic(spark, src, "rec_feedback")
-    feed = (feed.withColumn("_arrival", F.col("kafka_timestamp").cast("timestamp")).withWatermark("_arrival", "1 hour")
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]).drop("_arrival"))
-    q = trainer.run_trainer(spark, history_events(spark, root), feed, store,
-                            session.state_path(spark, "checkpoints", "trainer", fresh=True), available_now=True)
-    q.awaitTermination()
+    checkpoint = session.state_path(spark, "checkpoints", "trainer", fresh=True)
+    replay(read_table(spark, root, "rec_feedback"), src, lambda: trainer.run_trainer(
+        spark, history_events(spark, root), dedup_messages(file_topic(spark, src, "rec_feedback")), store, checkpoint,
+        available_now=True), slices)
     return store.read("models", trainer.MODEL_SCHEMA)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators import leaderboard as lb
 from eventide.sources.tables import scan_or_empty
+from eventide.streaming.store import VersionedTables
 
 PAIR_SCHEMA = "user_id string, team_id string, player_total bigint, team_name string"
 BOARD_COLUMNS = {
@@ -29,15 +30,13 @@ BOARD_COLUMNS = {
 CHANGE_SCHEMA = "batch_id bigint, board string, rnk bigint, row string"
 
 
-def dedup_messages(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop re-read copies of a message (same partition and offset) arriving within ``delay``.
+def dedup_messages(stream: DataFrame) -> DataFrame:
+    """Drop re-read copies of a message (same partition and offset), however late they come.
 
-    Copies carry the same arrival timestamp, so a watermark on it bounds the
-    de-duplication state instead of keeping every offset forever.
+    The state keeps every offset seen, so a partition that lags behind the
+    others loses nothing; sessions with long streams keep it in RocksDB.
     """
-    return (stream.withColumn("_arrival", F.col("kafka_timestamp").cast("timestamp"))
-            .withWatermark("_arrival", delay)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]).drop("_arrival"))
+    return stream.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def boards_from_pairs(pairs: DataFrame, n: int = 10) -> dict[str, DataFrame]:
@@ -61,35 +60,13 @@ def boards_from_pairs(pairs: DataFrame, n: int = 10) -> dict[str, DataFrame]:
             "team_mvps": mvps.select(*BOARD_COLUMNS["team_mvps"])}
 
 
-class BoardStore:
+class BoardStore(VersionedTables):
     """Stored pair totals, published boards and the change log under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _current(self, name: str) -> str | None:
-        from eventide.session import read_pointer
-        return read_pointer(self.spark, f"{self.root}/{name}/_current")
-
-    def read(self, name: str, schema: str) -> DataFrame:
-        cur = self._current(name)
-        return scan_or_empty(self.spark, cur, schema) if cur else self.spark.createDataFrame([], schema)
-
     def last_batch(self) -> int:
-        """Id of the last micro-batch whose writes all completed (its marker is written last)."""
-        cur = self._current("done")
-        if not cur:
-            return -1
-        return int(cur.rsplit("batch=", 1)[1])
-
-    def mark_done(self, batch_id: int) -> None:
-        self.publish("done", self.spark.range(0), batch_id)
-
-    def publish(self, name: str, df: DataFrame, batch_id: int) -> None:
-        folder = f"{self.root}/{name}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(folder)
-        from eventide.session import write_pointer
-        write_pointer(self.spark, f"{self.root}/{name}/_current", folder)
+        """Id of the last micro-batch whose writes all completed."""
+        version = self.version()
+        return -1 if version is None else version
 
     def changes(self) -> DataFrame:
         return scan_or_empty(self.spark, f"{self.root}/changes", CHANGE_SCHEMA)
@@ -117,7 +94,7 @@ def apply_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: int = 10)
 
     The new totals are written first and read back, so the three boards rank
     the stored table instead of recomputing the merge; the batch counts as
-    done only when its marker is written, after every other write.
+    done only when its version is committed, after every other write.
     """
     if batch_id <= store.last_batch():
         return
@@ -127,8 +104,8 @@ def apply_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: int = 10)
               .groupBy("user_id", "team_id").agg(F.sum("player_total").cast("long").alias("player_total"),
                                                  F.max("team_name").alias("team_name")))
     olds = {name: store.read(name, board_schema(name)) for name in BOARD_COLUMNS}
-    store.publish("pairs", merged, batch_id)
-    new_boards = boards_from_pairs(store.read("pairs", PAIR_SCHEMA), n)
+    store.write("pairs", merged, batch_id)
+    new_boards = boards_from_pairs(store.read("pairs", PAIR_SCHEMA, batch_id), n)
     changes = None
     for name, board in new_boards.items():
         board = board.cache()
@@ -137,9 +114,9 @@ def apply_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: int = 10)
         changes = c if changes is None else changes.unionByName(c)
     changes.drop("batch_id").write.mode("overwrite").parquet(f"{store.root}/changes/batch_id={batch_id}")
     for name, board in new_boards.items():
-        store.publish(name, board, batch_id)
+        store.write(name, board, batch_id)
         board.unpersist()
-    store.mark_done(batch_id)
+    store.commit(batch_id)
 
 
 def run_live_boards(scores: DataFrame, store: BoardStore, checkpoint: str, n: int = 10,
@@ -211,8 +188,9 @@ STREAK_STATE = "done_t long, ts array<long>, scores array<int>, pending_t array<
 def streak_step(short_ms: int, long_ms: int):
     """Per-player state for trailing means: rows wait until the watermark passes them.
 
-    A row is computed in event-time order once the watermark reaches it; a
-    row not after the player's last computed row is dropped.  The state holds
+    Once the watermark reaches rows, the means at the newest of their times are
+    computed, with all rows of that time.  A row not after the time computed
+    by an earlier batch is dropped.  The state holds
     only the last ``long_ms`` of computed rows and the rows still waiting.
     """
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -228,17 +206,14 @@ def streak_step(short_ms: int, long_ms: int):
         wm = state.getCurrentWatermarkMs()
         ready = sorted((t, s) for t, s in zip(pt, ps) if t <= wm)
         waiting = [(t, s) for t, s in zip(pt, ps) if t > wm]
+        fresh = [(t, s) for t, s in ready if done_t is None or t > done_t]
         out = None
-        for t, s in ready:
-            if done_t is not None and t <= done_t:
-                continue
-            ts.append(t)
-            sc.append(s)
-            done_t = t
-            keep = [i for i, x in enumerate(ts) if x >= t - long_ms]
-            ts, sc = [ts[i] for i in keep], [sc[i] for i in keep]
-            short = [v for x, v in zip(ts, sc) if x >= t - short_ms]
-            out = (t, sum(short) / len(short), sum(sc) / len(sc))
+        if fresh:
+            done_t = fresh[-1][0]
+            kept = [(t, s) for t, s in [*zip(ts, sc), *fresh] if t >= done_t - long_ms]
+            ts, sc = [t for t, _ in kept], [s for _, s in kept]
+            short = [s for t, s in kept if t >= done_t - short_ms]
+            out = (done_t, sum(short) / len(short), sum(sc) / len(sc))
         if out is None and not waiting and not ts:
             state.remove()
             return
@@ -255,13 +230,12 @@ def hot_streak_stream(scores: DataFrame, delay: str = "5 seconds", short_ms: int
                       long_ms: int = 60_000) -> DataFrame:
     """Each player's newest computed trailing means, as rows pass a 5-second watermark.
 
-    A re-read copy has its original's event time, so the rule that drops rows
-    not after the player's last computed row also drops copies; the query
-    needs only the one event-time watermark.
+    Copies of a message are dropped by offset first, since several rounds of a
+    player may share one time.
     """
     from eventide.session import ship_package
     ship_package(scores.sparkSession)
-    s = (scores.select("user_id", "score", "event_time_millis")
+    s = (dedup_messages(scores).select("user_id", "score", "event_time_millis")
          .withColumn("event_time", F.timestamp_millis("event_time_millis"))
          .withWatermark("event_time", delay))
     return s.groupBy("user_id").applyInPandasWithState(streak_step(short_ms, long_ms), STREAK_OUT, STREAK_STATE,
@@ -279,11 +253,11 @@ def apply_streak_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: in
                                                                            "long_term_avg"))
     latest = latest.groupBy("user_id").agg(F.max(F.struct("t", "short_term_avg", "long_term_avg")).alias("m")) \
         .select("user_id", "m.*")
-    store.publish("latest", latest, batch_id)
-    latest = store.read("latest", LATEST_SCHEMA)
+    store.write("latest", latest, batch_id)
+    latest = store.read("latest", LATEST_SCHEMA, batch_id)
     hot = (latest.where(F.col("long_term_avg") > 0)
            .withColumn("hotness", F.col("short_term_avg") / F.col("long_term_avg")))
     board = lb.rank_top(hot, [F.desc("hotness"), F.asc("user_id")], n).select(
         "rnk", "user_id", "short_term_avg", "long_term_avg", "hotness")
-    store.publish("hot_streaks", board, batch_id)
-    store.mark_done(batch_id)
+    store.write("hot_streaks", board, batch_id)
+    store.commit(batch_id)

@@ -15,19 +15,16 @@ from eventide.functions.core import iso_ts
 from eventide.plans import sales
 from eventide.sources import sinks
 from eventide.sources.tables import SCHEMAS, scan_or_empty
+from eventide.streaming.store import VersionedTables
 
 SNAPSHOT_SCHEMA = "refresh_at timestamp, orders bigint, items bigint, sales bigint"
 
 
-class DashboardStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+class DashboardStore(VersionedTables):
+    """The newest version of every item, and the KPIs of each refresh."""
 
-    def items(self) -> DataFrame:
-        from eventide.session import read_pointer
-        cur = read_pointer(self.spark, f"{self.root}/items/_current")
-        return (scan_or_empty(self.spark, cur, SCHEMAS["shop_order_items"]) if cur
-                else self.spark.createDataFrame([], SCHEMAS["shop_order_items"]))
+    def items(self, version: int | None = None) -> DataFrame:
+        return self.read("items", SCHEMAS["shop_order_items"], version)
 
     def snapshots(self) -> DataFrame:
         return scan_or_empty(self.spark, f"{self.root}/snapshots", SNAPSHOT_SCHEMA + ", batch_id bigint")
@@ -36,18 +33,18 @@ class DashboardStore:
 def refresh(store: DashboardStore, users: DataFrame, products: DataFrame, batch: DataFrame, batch_id: int,
             lookback: str = "5 minutes") -> None:
     """Upsert one micro-batch of item versions, then store the KPIs over the lookback."""
-    from eventide.session import write_pointer
+    if batch_id <= (-1 if store.version() is None else store.version()):
+        return
     merged = sinks.upsert(store.items(), batch.select(*store.items().columns), ["item_id"], [iso_ts("updated_at")])
-    folder = f"{store.root}/items/v={batch_id}"
-    merged.write.mode("overwrite").parquet(folder)
-    write_pointer(store.spark, f"{store.root}/items/_current", folder)
-    items = store.items()
+    store.write("items", merged, batch_id)
+    items = store.items(batch_id)
     now = items.select(F.max(iso_ts("created_at"))).scalar()
     recent = items.where((iso_ts("created_at") >= now - F.expr(f"INTERVAL {lookback}"))
                          & (iso_ts("created_at") <= now))
     kpi = sales.kpis(sales.star_items(recent, users, products))
     (kpi.select(now.alias("refresh_at"), "orders", "items", "sales")
      .write.mode("overwrite").parquet(f"{store.root}/snapshots/batch_id={batch_id}"))
+    store.commit(batch_id)
 
 
 def run_dashboard(spark: SparkSession, items: DataFrame, users: DataFrame, products: DataFrame,

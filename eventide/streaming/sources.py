@@ -5,13 +5,16 @@ pattern of topics) from the earliest offset; the checkpoint records the
 offsets, so a restarted query resumes where it stopped without reading a
 message twice.  Without a broker, ``file_topic`` reads Parquet files that
 carry the same columns (partition, offset, timestamp, key, value or the
-decoded fields), one or more files per micro-batch.
+decoded fields).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.sources.tables import schema_of
 
@@ -30,27 +33,28 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str | None = None, pat
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-def file_topic(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over Parquet files with a stored table's fixed schema, in file order."""
-    return (spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", str(files_per_batch))
-            .parquet(path))
+def file_topic(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A stream over Parquet files with a stored table's fixed schema; a batch takes all files it finds."""
+    return spark.readStream.schema(schema_of(table)).parquet(path)
 
 
-def stage_replay(df: DataFrame, path: str, slices: int = 4, order: str = "kafka_timestamp") -> str:
-    """Write a table as ``slices`` files in arrival order, so a file stream replays it batch by batch.
+def replay(df: DataFrame, path: str, start: Callable[[], StreamingQuery], slices: int = 4,
+           order: str = "kafka_timestamp") -> None:
+    """Feed a table to a stream in arrival order, a slice at a time.
 
-    Slice bounds are approximate quantiles of ``order``; each slice is one
-    write, so files appear (and are streamed) in arrival order.
+    Slice bounds are approximate quantiles of ``order``; rows without a value
+    come first.  Each slice is written by as many tasks as its scan has, then
+    ``start`` resumes the query on the files under ``path`` until it has read
+    them all.
     """
-    cuts = df.select(F.percentile_approx(F.col(order), [i / slices for i in range(1, slices)], 1000)).first()[0] \
+    at = F.col(order)
+    cuts = df.select(F.percentile_approx(at, [i / slices for i in range(1, slices)], 1000)).first()[0] \
         if slices > 1 else []
-    bounds = [None, *sorted(set(cuts)), None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        part = df
-        if lo is not None:
-            part = part.where(F.col(order) > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col(order) <= F.lit(hi))
-        part.coalesce(1).write.mode("append").parquet(path)
-    return path
+    below = None
+    for cut in [*sorted(set(cuts or [])), None]:
+        part = df if below is None else df.where(at > F.lit(below))
+        if cut is not None:
+            part = part.where((at <= F.lit(cut)) | at.isNull() if below is None else at <= F.lit(cut))
+        part.write.mode("append").parquet(path)
+        start().awaitTermination()
+        below = cut

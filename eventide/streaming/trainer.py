@@ -15,35 +15,15 @@ from pyspark.sql import functions as F
 
 from eventide.operators import bandits as bd
 from eventide.sources.tables import scan_or_empty
+from eventide.streaming.store import VersionedTables
 
 STATE_SCHEMA = "arm bigint, events bigint, a array<array<double>>, b array<double>"
 MODEL_SCHEMA = "key string, product_id string, a_inv array<array<double>>, b array<double>"
 
 
-class TrainerStore:
+class TrainerStore(VersionedTables):
     """Statistics, published models and quarantined messages under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _pointer(self, name: str) -> str | None:
-        from eventide.session import read_pointer
-        return read_pointer(self.spark, f"{self.root}/{name}/_current")
-
-    def read(self, name: str, schema: str) -> DataFrame:
-        cur = self._pointer(name)
-        return scan_or_empty(self.spark, cur, schema) if cur else self.spark.createDataFrame([], schema)
-
-    def version(self) -> int | None:
-        cur = self._pointer("state")
-        return None if cur is None else int(cur.rsplit("v=", 1)[1])
-
-    def write(self, name: str, df: DataFrame, version: int) -> None:
-        folder = f"{self.root}/{name}/v={version}"
-        df.write.mode("overwrite").parquet(folder)
-        from eventide.session import write_pointer
-        write_pointer(self.spark, f"{self.root}/{name}/_current", folder)
-
     def quarantine(self) -> DataFrame:
         return scan_or_empty(self.spark, f"{self.root}/quarantine",
                              "kafka_partition int, kafka_offset bigint, value string, reason string")
@@ -61,6 +41,7 @@ def bootstrap(store: TrainerStore, history: DataFrame) -> None:
     state = bd.linucb_stats(history)
     store.write("state", state, -1)
     store.write("models", publish(bd.linucb_solve(state)), -1)
+    store.commit(-1)
 
 
 def apply_feedback(store: TrainerStore, messages: DataFrame, batch_id: int) -> None:
@@ -77,12 +58,13 @@ def apply_feedback(store: TrainerStore, messages: DataFrame, batch_id: int) -> N
     delta = bd.linucb_stats(events, with_identity=False)
     state = bd.linucb_add(store.read("state", STATE_SCHEMA), delta)
     store.write("state", state, batch_id)
-    stored = store.read("state", STATE_SCHEMA)
+    stored = store.read("state", STATE_SCHEMA, batch_id)
     changed = stored.join(delta.select("arm"), "arm", "left_semi")
     fresh = publish(bd.linucb_solve(changed))
     models = (store.read("models", MODEL_SCHEMA).join(fresh.select("key"), "key", "left_anti")
               .unionByName(fresh))
     store.write("models", models, batch_id)
+    store.commit(batch_id)
 
 
 def run_trainer(spark: SparkSession, history: DataFrame, feedback: DataFrame, store: TrainerStore,

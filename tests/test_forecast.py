@@ -95,3 +95,14 @@ def test_historical_features_fetch_each_once(spark):
     assert cols == ["daily_weather__temperature_2m", "daily_weather__wind_speed_10m", "daily_weather__wet_hours",
                     "calendar__is_weekend", "daily_air_quality__pm2_5_lag1"]
     assert out.count() == air.forecast_requests(spark, odd_dir()).count()
+
+
+def test_requests_see_nothing_measured_after_the_run_date(spark):
+    from eventide.plans import air, forecast
+    d = sf_dir()
+    got = forecast.historical_features(spark, d).toPandas()
+    lag = {(r.location_id, r.day): r.pm2_5_lag1 for r in air.daily_air_quality(spark, d).collect()}
+    name = "daily_air_quality__pm2_5_lag1"
+    seen = got[got[name].notna()]
+    exact = [r for r in seen.to_dict("records") if (r["location_id"], r["as_of"]) in lag]
+    assert exact and all(r[name] == lag[r["location_id"], r["as_of"]] for r in exact)

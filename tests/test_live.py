@@ -59,21 +59,86 @@ def test_team_totals_stream_matches_batch_for_last_run(spark):
 def test_board_stream_resumes_from_its_checkpoint(spark, tmp_path):
     import uuid
     from eventide.streaming import boards as sb
-    from eventide.streaming.sources import file_topic, stage_replay
+    from eventide.streaming.sources import file_topic
     d = odd_dir()
     base = f"file://{tmp_path}/{uuid.uuid4().hex}"
     raw = spark.read.parquet(f"{d}/game_scores.parquet")
     cut = raw.selectExpr("percentile_approx(kafka_timestamp, 0.5)").first()[0]
     store = sb.BoardStore(spark, base + "/store")
     # first run sees half of the topic, then stops
-    stage_replay(raw.where(F.col("kafka_timestamp") <= F.lit(cut)), base + "/src", 2)
+    raw.where(F.col("kafka_timestamp") <= F.lit(cut)).write.mode("append").parquet(base + "/src")
     sb.run_live_boards(file_topic(spark, base + "/src", "game_scores"), store, base + "/ckpt").awaitTermination()
     first = store.last_batch()
     # the topic grows; the restarted query reads only what it has not read
-    stage_replay(raw.where(F.col("kafka_timestamp") > F.lit(cut)), base + "/src", 2)
+    raw.where(F.col("kafka_timestamp") > F.lit(cut)).write.mode("append").parquet(base + "/src")
     sb.run_live_boards(file_topic(spark, base + "/src", "game_scores"), store, base + "/ckpt").awaitTermination()
     assert store.last_batch() > first
     got = [(r.rnk, r.team_id, r.total_score) for r in store.read("top_teams", sb.board_schema("top_teams"))
            .orderBy("rnk").collect()]
     want = [(r.rnk, r.team_id, r.total_score) for r in game.top_teams_board(spark, d).orderBy("rnk").collect()]
     assert got == want
+
+
+class _State:
+    """What a keyed state function sees of Spark, for one call after another."""
+
+    exists, hasTimedOut, get = False, False, None
+
+    def __init__(self, watermark: int):
+        self.watermark = watermark
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at):
+        assert at > self.watermark
+
+
+def test_hot_streak_counts_all_rounds_of_one_time():
+    import pandas as pd
+    from eventide.streaming import boards as sb
+    step, state = sb.streak_step(10_000, 60_000), _State(5_000)
+    rounds = pd.DataFrame({"event_time_millis": [1_000, 1_000, 9_000], "score": [1, 7, 3]})
+    first = pd.concat(step(("p",), iter([rounds]), state))
+    assert first[["t", "short_term_avg", "long_term_avg"]].values.tolist() == [[1_000, 4.0, 4.0]]
+    state.watermark = 20_000
+    late = pd.DataFrame({"event_time_millis": [1_000, 15_000], "score": [20, 5]})
+    second = pd.concat(step(("p",), iter([late]), state))
+    assert second[["t", "short_term_avg", "long_term_avg"]].values.tolist() == [[15_000, 4.0, 4.0]]
+
+
+def test_repeated_batch_after_a_crash_counts_once(spark, tmp_path, monkeypatch):
+    import pytest
+    from eventide.streaming import boards as sb
+    store = sb.BoardStore(spark, f"file://{tmp_path}/boards")
+    batch = spark.createDataFrame([("p", "t", "team", 10)], "user_id string, team_id string, team_name string, score int")
+    sb.apply_batch(store, batch, 0)
+    for written in ("pairs", "top_teams", "top_players", "team_mvps"):  # the batch stops after each of its writes
+        def stop(name, df, version, written=written):
+            sb.BoardStore.write(store, name, df, version)
+            if name == written:
+                raise RuntimeError("stopped")
+
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(store, "write", stop)
+            sb.apply_batch(store, batch, 1)
+    sb.apply_batch(store, batch, 1)
+    assert store.read("top_teams", sb.board_schema("top_teams")).first().total_score == 20
+
+
+def test_boards_keep_messages_of_a_lagging_partition(spark, tmp_path):
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming import boards as sb
+    from eventide.streaming.sources import file_topic, replay
+    import datetime as dt
+    rows = [("p", "t", "team", 1, 0, "normal", p, o, dt.datetime(2026, 9, 19, 12 - 3 * p, o))
+            for p in (0, 1) for o in (1, 2)]
+    store = sb.BoardStore(spark, f"file://{tmp_path}/store")
+    src = f"file://{tmp_path}/src"
+    replay(spark.createDataFrame(rows, SCHEMAS["game_scores"]).withColumn("n", F.lit(-1) * F.unix_seconds(
+        F.col("kafka_timestamp").cast("timestamp"))), src, lambda: sb.run_live_boards(
+            file_topic(spark, src, "game_scores"), store, f"file://{tmp_path}/ckpt"), slices=2, order="n")
+    assert store.read("top_teams", sb.board_schema("top_teams")).first().total_score == 4

@@ -185,12 +185,48 @@ def test_online_replay_equals_local_walk(spark):
 
 
 def test_attribution_golden_case(spark):
-    shown = spark.createDataFrame([(1, 2, 1), (1, 1, 2), (2, 2, 1), (2, 1, 2)], "v long, item long, rank int")
-    clicks = spark.createDataFrame([(1, 2), (1, 1)], "v long, item long")
-    got = {r.v: (r.item, r.reward) for r in rec.attribute(shown, clicks, ["v"]).collect()}
+    shown = spark.createDataFrame([(1, 2, 1, True), (1, 1, 2, True), (2, 2, 1, False), (2, 1, 2, False)],
+                                  "v long, item long, rank int, clicked boolean")
+    got = {r.v: (r.item, r.reward) for r in rec.attribute(shown, ["v"], ["rank"], ["item"]).collect()}
     assert got == {1: (2, 1), 2: (2, 0)}
 
 
+def test_every_clicked_visit_keeps_its_click(spark):
+    d = sf_dir()
+    got = rec.attribute_feedback(spark, d).toPandas()
+    ok = rec.feedback_decode_quarantine(spark, d).where("status = 'ok'").toPandas()
+    assert got.event_id.is_unique
+    assert set(got.event_id[got.reward == 1]) == set(ok.event_id[ok.reward == 1])
+
+
+def test_feedback_fields_are_judged_by_their_json_type(spark):
+    """Messages made up for this test, each with what is wrong with it."""
+    from eventide.operators import bandits as bd
+    vec = "[" + ", ".join(["0.5"] * 15) + "]"
+
+    def message(pid='"7"', reward="1", vector=vec, after=""):
+        return f'{{"event_id": "1", "product_id": {pid}, "reward": {reward}, "context_vector": {vector}}}{after}'
+
+    cases = [(message(), None), (message(reward="1.0"), None), (message(pid='"1234567890123456789"'), None),
+             (message(pid='"99999999999999999999"'), "bad_product_id"), (message(pid='"p17"'), "bad_product_id"),
+             (message(after=" x"), "undecodable"), (message(after="]"), "undecodable"), (message(after="}"), "undecodable"),
+             ("[1]", "undecodable"), (None, "undecodable"), (message(reward='"1"'), "bad_reward"),
+             (message(reward="true"), "bad_reward"), (message(reward="null"), "bad_reward"),
+             (message(vector="null"), "null_vector"), (message(vector=f'"{vec}"'), "bad_vector_length"),
+             (message(vector=vec.replace("[0.5", '["0.5"')), "bad_vector_value")]
+    rows = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, value string")
+    got = [r.reason for r in bd.decode_feedback(rows).orderBy("i").collect()]
+    assert got == [reason for _, reason in cases]
+
+
+def test_history_reward_is_a_whole_integer(spark):
+    from eventide.operators import bandits as bd
+    line = "e," + ",".join(["0.5"] * 15) + ",7,"
+    ends = ["1", "0000000001", "1\r", " 1", "99999999999", "1,more"]
+    rows = spark.createDataFrame([(i, line + e) for i, e in enumerate(ends)], "line_number long, line string")
+    assert [r.line_number for r in bd.parse_history_lines(rows).orderBy("line_number").collect()] == [0, 1, 5]
+
+
 def test_user_features_and_contexts(spark):
     d = sf_dir()
     uf = rec.user_features(spark, d).toPandas()

@@ -10,7 +10,7 @@ from eventide.plans import recommender as rec
 from eventide.plans import shop_cdc
 from eventide.streaming import cdc as scdc
 from eventide.streaming import trainer
-from eventide.streaming.sources import file_topic, stage_replay
+from eventide.streaming.sources import file_topic
 from tests.conftest import assert_same, odd_dir
 
 
@@ -23,7 +23,7 @@ def test_cdc_stream_rebuilds_tables(spark, tmp_path):
     d = odd_dir()
     src, store_root, ckpt = _paths(tmp_path)
     raw = spark.read.parquet(f"{d}/shop_changes.parquet")
-    stage_replay(raw, src, slices=3)
+    raw.write.parquet(src)
     store = scdc.ChangeStore(spark, store_root)
     q = scdc.run_cdc(file_topic(spark, src, "shop_changes"), store, ckpt, shop_cdc.TABLES, available_now=True)
     q.awaitTermination()
@@ -39,7 +39,7 @@ def test_cdc_stream_rebuilds_tables(spark, tmp_path):
 def test_trainer_stream_equals_batch_fit(spark, tmp_path):
     d = odd_dir()
     src, store_root, ckpt = _paths(tmp_path)
-    stage_replay(spark.read.parquet(f"{d}/rec_feedback.parquet"), src, slices=3)
+    spark.read.parquet(f"{d}/rec_feedback.parquet").write.parquet(src)
     store = trainer.TrainerStore(spark, store_root)
     feed = file_topic(spark, src, "rec_feedback").dropDuplicates(["kafka_partition", "kafka_offset"])
     q = trainer.run_trainer(spark, rec.history_events(spark, d), feed, store, ckpt, available_now=True)
