@@ -247,6 +247,7 @@ def decode(spark: SparkSession, ids: Column, model: bytes) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(shared.value)
         for arrays in batches:
-            yield pa.array([None if x.as_py() is None else pieces.decode(x.values.tolist()) for x in arrays], pa.string())
+            yield pa.array([pieces.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else None
+                            for x in arrays], pa.string())
 
     return decoded(ids)
