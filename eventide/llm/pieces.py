@@ -27,6 +27,10 @@ from eventide.llm.token_counts import merge_pairs
 from eventide.session import ship_package
 
 SPACE = "▁"
+
+#: Letters, and all other characters, among which raised digits count.
+LETTER, OTHER = r"[^\W\d_²³¹]", r"[\W\d_²³¹]"
+
 BASE = np.uint64(0x100000001B3)
 
 #: Encodings of at most so many distinct words are remembered by a task.
@@ -53,10 +57,18 @@ class Pieces(dict):
         self.ids = {lib.id_to_piece(i): i for i in normal}
         scores = {lib.id_to_piece(i): -lib.get_score(i) for i in normal}
         self.rank = lambda left, right: scores.get(left + right)
-        crossing = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile("(?s).+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        self.words = re.compile(self._words()).findall
         self._table(scores)
 
+    def _words(self) -> str:
+        """A pattern of the smallest parts of a text that no piece crosses, of those tried."""
+        inner = [p.lstrip(SPACE) for p in self.ids]
+        if any(SPACE in p for p in inner):
+            return "(?s).+"
+        if any(re.search(f"{LETTER}{OTHER}|{OTHER}{LETTER}", p) for p in inner):
+            return f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+        return f"{SPACE}*{LETTER}+|{SPACE}*(?:(?!{SPACE}){OTHER})+|{SPACE}+"
+
     def _table(self, scores: dict[str, float]) -> None:
         """Pieces that merging can make, by hash, each with its order of making and the halves it is made of."""
         texts = sorted(scores, key=lambda p: (len(p) > 1, scores[p]))
@@ -89,14 +101,13 @@ class Pieces(dict):
         self.maybe[hashes >> np.uint64(44)] = True
         self.pairs, self.answers = np.full(1 << 21, -1), np.zeros(1 << 21, bool)
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """Numbers of the pieces with these hashes, or -1."""
-        found = np.full(len(hashes), -1)
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the hashes that belong to a piece, and the numbers of these pieces."""
         some = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
         wanted = hashes[some]
         place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        found[some] = np.where(self.hashes[place] == wanted, self.at[place], -1)
-        return found
+        same = self.hashes[place] == wanted
+        return some[same], self.at[place[same]]
 
     def stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves pieces a and b side by side; frequent pairs are remembered."""
@@ -123,7 +134,9 @@ class Pieces(dict):
         a, b = a[known], b[known]
         until = np.full(len(a), np.iinfo(np.int64).max)
         while len(known):
-            joint = self._find(self.hash[a] * self.power[np.minimum(self.size[b], self.longest)] + self.hash[b])
+            joint = np.full(len(a), -1)
+            rows, found = self._find(self.hash[a] * self.power[self.size[b]] + self.hash[b])
+            joint[rows] = found
             merges = (joint >= 0) & (self.size[a] + self.size[b] <= self.longest) & (2 * joint < until)
             apart[known[merges]] = False
             made_a, made_b = self.made[a], self.made[b]
@@ -144,11 +157,11 @@ class Pieces(dict):
         back = np.ones((length + 1, len(words)), np.int64)
         for i in range(1, length + 1):
             for size in range(1, min(i, self.longest) + 1):
-                found = self._find(prefix[i] - prefix[i - size] * self.power[size])
-                rows = np.flatnonzero((found >= 0) & self.whole[found])
+                rows, found = self._find(prefix[i] - prefix[i - size] * self.power[size])
+                fits = self.whole[found]
                 if i > size:
-                    rows = rows[self.stay_apart(piece[i - size][rows], found[rows])]
-                piece[i][rows], back[i][rows] = found[rows], size
+                    fits[fits] = self.stay_apart(piece[i - size][rows[fits]], found[fits])
+                piece[i][rows[fits]], back[i][rows[fits]] = found[fits], size
         at = np.full(len(words), length)
         steps = []
         rows = np.arange(len(words))
