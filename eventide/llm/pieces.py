@@ -34,25 +34,23 @@ LETTER, OTHER = r"[^\W\d_²³¹]", r"[\W\d_²³¹]"
 BASE = np.uint64(0x100000001B3)
 
 #: Encodings of at most so many distinct words are remembered by a task.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 #: New words are gathered from about so many characters before they are encoded.
-LEARNED_CHARS = 4_000_000
+LEARNED_CHARS = 1_500_000
 
 #: Words of eight letters that advance together, at most; fewer if they are longer.
 TOGETHER = 50_000
 
 
 class Pieces(dict):
-    """Encodings (int32 bytes) of words under a byte-pair model, and the way back."""
+    """Encodings (int32 bytes) of words under a byte-pair model."""
 
     def __init__(self, model: bytes):
         lib = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.normalize = lib.normalize
         ids = range(lib.vocab_size())
         self.byte_ids = {int(lib.id_to_piece(i)[3:5], 16): i for i in ids if lib.is_byte(i)}
-        self.bytes_of = [bytes([int(lib.id_to_piece(i)[3:5], 16)]) if lib.is_byte(i) else
-                         b"" if lib.is_control(i) else lib.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         normal = [i for i in ids if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i))]
         self.ids = {lib.id_to_piece(i): i for i in normal}
         scores = {lib.id_to_piece(i): -lib.get_score(i) for i in normal}
@@ -201,15 +199,16 @@ class Pieces(dict):
             for i in range(0, len(group), step):
                 self._encode_equal(group[i:i + step], length)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray | None]:
         """Ids of each text; null stays null."""
-        out, begin, size = [], 0, 0
-        for end, text in enumerate(texts, 1):
-            size += len(text or "")
-            if size >= LEARNED_CHARS or end == len(texts):
-                out += self._encode_some(texts[begin:end])
-                begin, size = end, 0
-        return out
+        out, some, size = [], [], 0
+        for text in texts:
+            some.append(text.as_py())
+            size += len(some[-1] or "")
+            if size >= LEARNED_CHARS:
+                out += self._encode_some(some)
+                some, size = [], 0
+        return out + self._encode_some(some)
 
     def _encode_some(self, texts: list[str | None]) -> list[np.ndarray | None]:
         split = [None if t is None else self.words(self.normalize(t)) for t in texts]
@@ -219,10 +218,6 @@ class Pieces(dict):
         self.learn(words - self.keys())
         return [None if s is None else np.frombuffer(b"".join(map(self.__getitem__, s)), np.int32) for s in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that a list of ids stands for."""
-        return b"".join([self.bytes_of[i] for i in ids]).decode(errors="replace").removeprefix(" ")
-
 
 @functools.lru_cache(1)
 def load_pieces(model: bytes) -> Pieces:
@@ -230,6 +225,14 @@ def load_pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+@functools.lru_cache(1)
+def load_bytes(model: bytes) -> list[bytes]:
+    """The bytes that each id stands for, which is all that decoding needs."""
+    lib = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return [bytes([int(lib.id_to_piece(i)[3:5], 16)]) if lib.is_byte(i) else
+            b"" if lib.is_control(i) else lib.id_to_piece(i).replace(SPACE, " ").encode() for i in range(lib.vocab_size())]
+
+
 def encode(spark: SparkSession, text: Column, model: bytes) -> Column:
     """Piece ids of whole texts, as the model's library gives them, without begin or end.
 
@@ -243,7 +246,7 @@ def encode(spark: SparkSession, text: Column, model: bytes) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(shared.value)
         for texts in batches:
-            ids = pieces.encode(texts.to_pylist())
+            ids = pieces.encode(texts)
             ends = np.cumsum([0, *(0 if i is None else len(i) for i in ids)]).astype(np.int32)
             flat = np.concatenate([i for i in ids if i is not None] or [np.zeros(0, np.int32)])
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=pa.array([i is None for i in ids]))
@@ -258,9 +261,10 @@ def decode(spark: SparkSession, ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = load_pieces(shared.value)
+        bytes_of = load_bytes(shared.value).__getitem__
         for arrays in batches:
-            yield pa.array([pieces.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else None
+            yield pa.array([b"".join(map(bytes_of, x.values.to_numpy(zero_copy_only=False).tolist()))
+                            .decode(errors="replace").removeprefix(" ") if x.is_valid else None
                             for x in arrays], pa.string())
 
     return decoded(ids)
