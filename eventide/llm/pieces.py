@@ -151,15 +151,25 @@ class Pieces(dict):
         prefix = np.zeros((length + 1, len(words)), np.uint64)
         for i in range(length):
             prefix[i + 1] = prefix[i] * BASE + code[i] + np.uint64(1)
-        piece = np.full((length + 1, len(words)), -1)
-        back = np.ones((length + 1, len(words)), np.int64)
-        for i in range(1, length + 1):
-            for size in range(1, min(i, self.longest) + 1):
-                rows, found = self._find(prefix[i] - prefix[i - size] * self.power[size])
-                fits = self.whole[found]
-                if i > size:
-                    fits[fits] = self.stay_apart(piece[i - size][rows[fits]], found[fits])
-                piece[i][rows[fits]], back[i][rows[fits]] = found[fits], size
+        n = len(words)
+        cells, found, sizes = [], [], []  # where a piece may end (position, word), which, and its length
+        for size in range(1, min(length, self.longest) + 1):
+            places, numbers = self._find((prefix[size:] - prefix[:-size] * self.power[size]).ravel())
+            whole = self.whole[numbers]
+            cells.append(places[whole] + size * n)
+            found.append(numbers[whole])
+            sizes.append(np.full(len(cells[-1]), size))
+        cell, number, size = map(np.concatenate, (cells, found, sizes))
+        order = np.argsort(cell, kind="stable")
+        cell, number, size = cell[order], number[order], size[order]
+        bounds = np.searchsorted(cell, np.arange(1, length + 2) * n).tolist()
+        piece, back = np.full((length + 1) * n, -1), np.ones((length + 1) * n, np.int64)
+        for begin, end in zip(bounds, bounds[1:]):
+            here = slice(begin, end)
+            fits = self.stay_apart(piece[cell[here] - size[here] * n], number[here])
+            best = cell[here][fits]
+            piece[best], back[best] = number[here][fits], size[here][fits]
+        piece, back = piece.reshape(-1, n), back.reshape(-1, n)
         at = np.full(len(words), length)
         steps = []
         rows = np.arange(len(words))

@@ -35,7 +35,7 @@ def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None
     ids = docs.withColumn("piece_ids", pieces.encode(spark, F.col("text"), model))
     back = ids.withColumn("back", pieces.decode(spark, F.col("piece_ids"), model))
     return back.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
-                       F.col("back").eqNullSafe(F.translate("text", pieces.SPACE, " ")).alias("round_trip"))
+                       F.col("back").eqNullSafe(F.replace("text", F.lit(pieces.SPACE), F.lit(" "))).alias("round_trip"))
 
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
