@@ -46,9 +46,10 @@ def _all_runs(batches):
 
 
 def _shared_windows(extents: pa.Table) -> pa.Table:
-    """The first and last window of each extent that another extent holds too."""
-    names, keep = np.unique(extents["extent"].to_numpy(), return_index=True)
-    slices, part = (extents[c].to_numpy()[keep] for c in ("slices", "slice"))
+    """The first and last window of each extent and slice that another extent holds too."""
+    pairs = np.rec.fromarrays([extents[c].to_numpy() for c in ("extent", "slice")])
+    _, keep = np.unique(pairs, return_index=True)  # several slices of an anchor may meet here
+    names, slices, part = (extents[c].to_numpy()[keep] for c in ("extent", "slices", "slice"))
     texts = extents["bytes"].take(pa.array(keep)).to_pylist()
     size = np.array([len(t) for t in texts])
     begin = np.cumsum(size) - size
@@ -114,7 +115,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 .select("bytes", F.explode("asked").alias("a"))
                 .select("a.core", "a.extent", "a.slices", F.expr("substring(bytes, a.first + 1, a.more + %d)" % WINDOW).alias("bytes"))
                 .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))))
-    groups = max(1, -(-extents.join(mixed, "core").count() // TOGETHER))
+    sliced = mixed.agg(F.sum(F.col("kinds") * F.ceil(F.col("kinds") / TOGETHER))).first()[0] or 0
+    groups = max(1, -(-sliced // TOGETHER))
     partly = (compared.groupBy(F.pmod(F.xxhash64("core", "slice"), F.lit(groups)).alias("group"))
               .applyInArrow(_shared_windows, "extent long, low int, high int")
               .groupBy("extent").agg(F.min("low").alias("low"), F.max("high").alias("high")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from eventide.llm import repeats
 from eventide.llm.repeats import remove_repeats
 
 N = 400
@@ -36,3 +37,17 @@ def test_removed_bytes(spark):
     got = remove_repeats(docs).collect()
     assert Counter((r.doc_id, bytes(r.kept), len(r.removed)) for r in got) == want
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_an_anchor_shared_out_over_slices(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TOGETHER", 4)
+    rng = random.Random(3)
+
+    def text(n):
+        return "".join(rng.choices("abcdefgh \n", k=n))
+
+    phrase = text(390)
+    texts = [text(300) + phrase + tail + text(300) for tail in (text(rng.randint(10, 14)) for _ in range(20)) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = dict(enumerate(plain([t.encode() for t in texts])))
+    assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in remove_repeats(docs).collect()} == want
