@@ -40,6 +40,29 @@ def test_recall_and_exact_scores(spark):
     assert [i for i, _ in got[0]] == list(range(1, 11))
 
 
+def test_queries_far_from_tight_groups(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((17_000, 8))  # enough rows for two functions in each table
+    x[:10_000] = np.repeat(x[:500], 20, axis=0) + 1e-4 * rng.standard_normal((10_000, 8))
+    x[-5:] *= 100
+    x = x.astype(np.float32).astype(float)
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(x)], SCHEMA)
+    asked = [*range(0, 17_000, 200), *range(16_995, 17_000)]
+    got = {i: set() for i in asked}
+    for r in nearest(table, table.where(table.vec_id.isin(asked)), 10).collect():
+        got[r.query_id].add(r.vec_id)
+    assert all(len(g) == 10 for g in got.values())
+    hits = {i: len(got[i] & set(np.argsort(((x - x[i]) ** 2).sum(1))[1:11].tolist())) for i in asked}
+    assert sum(hits[i] for i in asked if i >= 10_000) >= 9 * sum(i >= 10_000 for i in asked)
+    assert all(hits[i] == 10 for i in asked[-5:])
+
+
+def test_all_candidates_of_a_small_table(spark):
+    x = np.random.default_rng(2).standard_normal((10, 4)) * np.logspace(0, 4, 10)[:, None]
+    table = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(x)], SCHEMA)
+    assert nearest(table, table).count() == 90
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, None), (4, [1.0, None]), (5, [float("nan"), 1.0]),
             (6, [float("inf"), 1.0]), (7, [3.0, 0.0]), (7, [2.0, 0.0]), (8, [1.0, 0.0, 0.0]), (None, [1.0, 1.0]), (9, [])]
