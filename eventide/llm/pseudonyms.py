@@ -22,7 +22,7 @@ ADDRESS = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9./-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9]|[./-][0-9])"
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ACCESS_KEY = (r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
-              r"|(?<=\b(?:password|secret|token|api_key) ?[=:] ?[\"']?)[A-Za-z0-9+/_-]{8,}")
+              r"|(?<=\b(?i:password|secret|token|api_key) ?[=:] ?[\"']?)[A-Za-z0-9+/_-]{8,}")
 
 #: Everything that may hold personal data; what fails its check stays as it is.
 ANY = "|".join([MAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, ACCESS_KEY])
