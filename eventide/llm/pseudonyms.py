@@ -27,6 +27,17 @@ ACCESS_KEY = (r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
 #: Everything that may hold personal data; what fails its check stays as it is.
 ANY = "|".join([MAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, ACCESS_KEY])
 
+#: Card numbers in their usual groups, at each place where one may begin: other numbers can stand right beside them.
+GROUPED = [rf"(?<![0-9.+])(?<![^0-9]-)(?<!^-)(?=((?!0|19|20){groups})(?![0-9]|\.[0-9]))" for groups in (
+    r"[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{3}",
+    r"(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})")]
+
+#: ``ANY`` for a text with the valid cards CARDS, which no phone or freely spaced number may run into.
+BESIDE_CARDS = "|".join([
+    r"(?<![0-9.+])(?:CARDS)(?![0-9]|\.[0-9])", MAIL, ADDRESS, DATE, SOCIAL,
+    PHONE.replace("[0-9]{4}(?!", "(?!(?:CARDS)(?![0-9]))[0-9]{4}(?!"),
+    CARD.replace("[ -]?[0-9]", "[ -]?(?!(?<![0-9])(?:CARDS)(?![0-9]))[0-9]"), ACCESS_KEY])
+
 #: Dates are permuted among the 73,049 days of these two centuries, 17 times 4,297.
 FIRST_DAY, DAY_SIDES = "1900-01-01", (17, 4297)
 
@@ -89,6 +100,14 @@ def _card(key: str, value: Column) -> Column:
     return F.when(F.call_function("luhn_check", digits), _in_form(value, _let(_digits(key, "card", body), checked))).otherwise(value)
 
 
+def _patterns(text: Column) -> Column:
+    """What to look for in a text: ``ANY``, after the valid cards in usual groups if it has some."""
+    grouped = F.concat(*[F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in GROUPED])
+    cards = F.array_distinct(F.filter(grouped, lambda c: F.call_function("luhn_check", F.regexp_replace(c, "[^0-9]", ""))))
+    return _let(F.array_join(cards, "|"), lambda c: F.when(c == "", F.lit(ANY)).otherwise(
+        F.replace(F.lit(BESIDE_CARDS), F.lit("CARDS"), c)))
+
+
 def _phone(key: str, value: Column) -> Column:
     """The last ten digits change; a country code stays."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -148,15 +167,16 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     values.  Null texts stay null, with count 0.
     """
     text = F.col(text_col)
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    touched = F.rlike(text, F.lit("[0-9@=:]")) & F.rlike(text, F.lit("|".join([ANY, *GROUPED])))
+    docs = docs.withColumn("_pattern", F.when(touched, _patterns(text)))
+    found = F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))
     replaced = F.transform(found, lambda v: pseudonym(key, v))
-    between = F.split(text, ANY, -1)
+    between = F.split(text, F.col("_pattern"), -1)
     rebuilt = F.array_join(F.flatten(F.zip_with(between, replaced, lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
-    touched = F.rlike(text, F.lit("[0-9@=:]")) & F.rlike(text, F.lit(ANY))
-    out = docs.withColumn("_changed", F.when(touched, F.struct(
+    out = docs.withColumn("_changed", F.when(F.col("_pattern").isNotNull(), F.struct(
         rebuilt.alias("text"), F.size(F.filter(F.arrays_zip(found.alias("old"), replaced.alias("new")),
                                                lambda p: p["old"] != p["new"])).alias("n"))))
     out = out.withColumn(text_col, F.coalesce("_changed.text", text))
     if count_col:
         out = out.withColumn(count_col, F.coalesce("_changed.n", F.lit(0)))
-    return out.drop("_changed")
+    return out.drop("_changed", "_pattern")
