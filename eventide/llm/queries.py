@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    contamination, languages, neighbours, pieces, pseudonyms, repeats, shards, simhash, token_counts,
-    url_rules)
+    contamination, languages, neighbours, periodicity, pieces, prefix_trie, pseudonyms, repeats, shards,
+    simhash, token_counts, url_rules, warc)
+from eventide.session import state_path
 from eventide.sources.tables import read_table
 
 
@@ -116,3 +117,43 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return repeats.remove_repeats(docs).select(
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with most repetitions, and digests of all.
+
+    ``docs`` has ``doc_id`` and ``text``.  Among equally strong runs the first
+    counts, then the one of the shorter period; without a run its columns are null.
+    """
+    found = docs.select("doc_id", periodicity.periodic_runs(docs.sparkSession, F.col("text")).alias("found"))
+    runs = F.col("found.runs")
+    best = F.reduce(runs, F.get(runs, F.lit(0)), lambda a, b: F.when(
+        b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    return (found.withColumns({"best": best, "lines": F.transform(runs, lambda r: F.concat(line(r), F.lit("\n")))})
+            .select("doc_id", F.size(runs).cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"),
+                    F.sha2("found.kept", 256).alias("collapsed_sha256")))
+
+
+def shared_conversation_starts(conversations: DataFrame) -> DataFrame:
+    """The tree of first turns that conversations share, with what storing each once would save."""
+    return prefix_trie.prefix_trie(conversations).withColumnRenamed("saved_bytes", "saved_tokens")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Store all pages as web archives, equal payloads once, and list the records read back."""
+    warc.register(spark)
+    path = state_path(spark, "llm", "archives", fresh=True)
+    name = lambda page: F.concat(F.lit("urn:page:"), page.cast("string"))
+    pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
+    records = pages.select(name(F.col("page_id")).alias("record_id"), "page_id", F.col("url").alias("target_uri"),
+                           F.col("html").cast("binary").alias("payload"))
+    (warc.with_revisits(records, F.col("page_id")).select("record_id", "target_uri", "payload", "refers_to")
+     .write.format("warc").mode("append").save(path))
+    columns = "record_id string, payload_bytes bigint, payload_digest string, record_type string, refers_to string"
+    back = spark.read.format("warc").schema(columns).load(path).where(F.col("record_type").isin("response", "revisit"))
+    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return back.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                       page("refers_to").alias("refers_to"))

@@ -13,11 +13,12 @@ P1, P2, P3, P4, P5 = (np.uint64(x) for x in (  # the five XXH64 constants
     0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
 
 
-def buffers(texts: list[str | None]) -> Iterator[list[bytes]]:
-    """Texts in order, A-Z lower-cased and words one space apart, in lists of bounded size."""
+def buffers(texts: list[str | None], lower: bool = True) -> Iterator[list[bytes]]:
+    """Texts in order, words one space apart and A-Z lower-cased if asked, in lists of bounded size."""
     part, size = [], 0
     for text in texts:
-        words = b" ".join((text or "").encode().lower().split())
+        data = (text or "").encode()
+        words = b" ".join((data.lower() if lower else data).split())
         if part and size + len(words) > BUFFER_BYTES:
             yield part
             part, size = [], 0
