@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.storage import unused
 from eventide.session import ship_package
 
 #: Words in a window; an item with fewer is one window.
@@ -120,7 +121,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
 
     ``benchmark`` has item_id and text.  Its rows go to the tasks in blocks of
     about ``block_bytes``, so its size is not bounded by a task's memory; each
-    further block adds to what the one before has found.  Null texts, on either
+    further block adds to what the one before has found.  All blocks pass through the
+    driver and each adds a step to the plan, which suits benchmarks of some megabytes.  Null texts, on either
     side, have no words.  Repeated items count once.  A column of the input
     named ``out_col`` is replaced.
     """
@@ -144,6 +146,10 @@ def is_contaminated(found: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents that hold no large share of benchmark passages, all columns kept."""
-    return (find_benchmark(docs, benchmark, text_col, "_found")
-            .where(~is_contaminated(F.col("_found"))).drop("_found"))
+    """The documents that hold no large share of benchmark passages, all columns kept.
+
+    Each row is judged alone, so repeated rows stay or go together.  An empty table stays empty.
+    """
+    found = unused(docs, "found")
+    return (find_benchmark(docs, benchmark, text_col, found)
+            .where(~is_contaminated(F.col(found))).drop(found))

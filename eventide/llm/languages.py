@@ -43,11 +43,14 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """
     text, mixed = F.col(text_col), F.xxhash64(text_col)
     begin = 1 + F.pmod(mixed, F.greatest(F.lit(1), F.length(text) - SLICE_CHARS)).cast("int")
-    slices = (docs.where(text.isNotNull() & F.col(lang_col).isNotNull())
-              .select(F.col(lang_col).alias("lang"), F.substring(text, begin, F.lit(SLICE_CHARS)).alias("slice"),
-                      mixed.alias("mixed")))
-    first = (slices.withColumn("place", F.dense_rank().over(Window.partitionBy("lang").orderBy("mixed")))
-             .where(F.col("place") <= SAMPLE_SLICES).select("lang", "slice").distinct())
+    known = (docs.where(text.isNotNull() & F.col(lang_col).isNotNull())
+             .select(F.col(lang_col).alias("lang"), mixed.alias("mixed"),
+                     F.substring(text, begin, F.lit(SLICE_CHARS)).alias("slice")))
+    # Hashes alone are ranked, each once, so that a text with countless copies fills no task.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("mixed"))
+    last = (known.select("lang", "mixed").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_SLICES)
+            .groupBy("lang").agg(F.max("mixed").alias("last")))
+    first = known.join(last, "lang").where("mixed <= last").select("lang", "slice").distinct()
     samples: dict[str, list[bytes]] = {}
     for row in first.orderBy("lang", "slice").collect():
         samples.setdefault(row["lang"], []).append(letters_of(row["slice"]))
@@ -96,7 +99,10 @@ def language(spark: SparkSession, text: Column, samples: dict[str, bytes]) -> Co
 
 def keep_clear_languages(docs: DataFrame, samples: dict[str, bytes], text_col: str = "text",
                          narrow: float = NARROW) -> DataFrame:
-    """The documents whose language is clear, all columns kept."""
+    """The documents whose language is clear, all columns kept.
+
+    Each row is judged alone, so repeated rows stay or go together.  An empty table stays empty.
+    """
     found = language(docs.sparkSession, F.col(text_col), samples)
-    return (docs.withColumn("_found", found)
-            .where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= narrow)).drop("_found"))
+    judged = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    return judged.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= narrow)).select("row.*")

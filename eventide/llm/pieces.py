@@ -33,8 +33,8 @@ LETTER, OTHER = r"[^\W\d_²³¹]", r"[\W\d_²³¹]"
 
 BASE = np.uint64(0x100000001B3)
 
-#: Encodings of at most so many distinct words are remembered by a task.
-REMEMBERED = 150_000
+#: A task remembers the encodings of words of so many characters in all; a word counts 50 more.
+REMEMBERED_CHARS = 8_000_000
 
 #: New words are gathered from about so many characters before they are encoded.
 LEARNED_CHARS = 1_500_000
@@ -54,6 +54,9 @@ class Pieces(dict):
         normal = [i for i in ids if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i))]
         self.ids = {lib.id_to_piece(i): i for i in normal}
         scores = {lib.id_to_piece(i): -lib.get_score(i) for i in normal}
+        if not all(float(s).is_integer() for s in scores.values()):
+            raise ValueError("not a byte-pair model: its scores are no ranks")
+        self.held = 0
         self.rank = lambda left, right: scores.get(left + right)
         self.words = re.compile(self._words()).findall
         self._table(scores)
@@ -223,9 +226,14 @@ class Pieces(dict):
     def _encode_some(self, texts: list[str | None]) -> list[np.ndarray | None]:
         split = [None if t is None else self.words(self.normalize(t)) for t in texts]
         words = set().union(*filter(None, split))
-        if len(self) + len(words) > REMEMBERED:
+        new = words - self.keys()
+        size = sum(map(len, new)) + 50 * len(new)
+        if self.held and self.held + size > REMEMBERED_CHARS:
             self.clear()
-        self.learn(words - self.keys())
+            new, self.held = words, 0
+            size = sum(map(len, new)) + 50 * len(new)
+        self.held += size
+        self.learn(new)
         return [None if s is None else np.frombuffer(b"".join(map(self.__getitem__, s)), np.int32) for s in split]
 
 
@@ -243,11 +251,22 @@ def load_bytes(model: bytes) -> list[bytes]:
             b"" if lib.is_control(i) else lib.id_to_piece(i).replace(SPACE, " ").encode() for i in range(lib.vocab_size())]
 
 
+def _id_array(ids: list[np.ndarray | None]) -> pa.ListArray:
+    ends = np.cumsum([0, *(0 if i is None else len(i) for i in ids)]).astype(np.int32)
+    flat = np.concatenate([i for i in ids if i is not None] or [np.zeros(0, np.int32)])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=pa.array([i is None for i in ids], pa.bool_()))
+
+
+def _text_of(ids: np.ndarray, bytes_of: list[bytes]) -> str:
+    return b"".join(map(bytes_of.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
+
+
 def encode(spark: SparkSession, text: Column, model: bytes) -> Column:
     """Piece ids of whole texts, as the model's library gives them, without begin or end.
 
-    ``model`` is the content of a byte-pair ``.model`` file.  Null texts give
-    null, empty texts an empty array.
+    ``model`` is the content of a byte-pair ``.model`` file; other kinds are
+    refused.  Null texts give null, empty texts an empty array.  Texts may be
+    of any length that fits in a task, and repeated rows give equal ids.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -256,14 +275,32 @@ def encode(spark: SparkSession, text: Column, model: bytes) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = load_pieces(shared.value)
         for texts in batches:
-            ids = pieces.encode(texts)
-            ends = np.cumsum([0, *(0 if i is None else len(i) for i in ids)]).astype(np.int32)
-            flat = np.concatenate([i for i in ids if i is not None] or [np.zeros(0, np.int32)])
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=pa.array([i is None for i in ids]))
+            yield _id_array(pieces.encode(texts))
 
     return encoded(text)
 
 
+def encode_and_verify(spark: SparkSession, text: Column, model: bytes) -> Column:
+    """A struct of ``piece_ids`` as ``encode`` gives them, and ``same``: whether decoding them gives the text.
+
+    Both happen in one step, so that a task keeps one worker.  The model writes
+    spaces as U+2581, so that character may come back as a space.  Null texts
+    give null ids that count as the same.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("piece_ids array<int>, same boolean")
+    def verified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces, bytes_of = load_pieces(shared.value), load_bytes(shared.value)
+        for texts in batches:
+            ids = pieces.encode(texts)
+            same = [i is None or _text_of(i, bytes_of) == t.as_py().replace(SPACE, " ") for i, t in zip(ids, texts)]
+            yield pa.StructArray.from_arrays([_id_array(ids), pa.array(same, pa.bool_())], ["piece_ids", "same"])
+
+    return verified(text)
+
+
 def decode(spark: SparkSession, ids: Column, model: bytes) -> Column:
     """The texts of arrays of piece ids; null gives null."""
     ship_package(spark)
@@ -271,10 +308,9 @@ def decode(spark: SparkSession, ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = load_bytes(shared.value).__getitem__
+        bytes_of = load_bytes(shared.value)
         for arrays in batches:
-            yield pa.array([b"".join(map(bytes_of, x.values.to_numpy(zero_copy_only=False).tolist()))
-                            .decode(errors="replace").removeprefix(" ") if x.is_valid else None
+            yield pa.array([_text_of(x.values.to_numpy(zero_copy_only=False), bytes_of) if x.is_valid else None
                             for x in arrays], pa.string())
 
     return decoded(ids)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.storage import unused
+
 ROUNDS = 8
 
 CARD = r"(?<![0-9.+-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]|[.-][0-9])"
@@ -164,19 +166,21 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
 
     ``key`` is the secret that links equal values; another key gives other
     pseudonyms.  ``count_col`` names a new column with the number of replaced
-    values.  Null texts stay null, with count 0.
+    values.  Null texts stay null, with count 0; repeated rows stay and get equal
+    pseudonyms, an empty table stays empty, and all other columns are kept.
     """
     text = F.col(text_col)
     touched = F.rlike(text, F.lit("[0-9@=:]")) & F.rlike(text, F.lit("|".join([ANY, *GROUPED])))
-    docs = docs.withColumn("_pattern", F.when(touched, _patterns(text)))
-    found = F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))
+    pattern, changed = unused(docs, "pattern"), unused(docs, "changed")
+    docs = docs.withColumn(pattern, F.when(touched, _patterns(text)))
+    found = F.regexp_extract_all(text, F.col(pattern), F.lit(0))
     replaced = F.transform(found, lambda v: pseudonym(key, v))
-    between = F.split(text, F.col("_pattern"), -1)
+    between = F.split(text, F.col(pattern), -1)
     rebuilt = F.array_join(F.flatten(F.zip_with(between, replaced, lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
-    out = docs.withColumn("_changed", F.when(F.col("_pattern").isNotNull(), F.struct(
+    out = docs.withColumn(changed, F.when(F.col(pattern).isNotNull(), F.struct(
         rebuilt.alias("text"), F.size(F.filter(F.arrays_zip(found.alias("old"), replaced.alias("new")),
                                                lambda p: p["old"] != p["new"])).alias("n"))))
-    out = out.withColumn(text_col, F.coalesce("_changed.text", text))
+    out = out.withColumn(text_col, F.coalesce(f"{changed}.text", text))
     if count_col:
-        out = out.withColumn(count_col, F.coalesce("_changed.n", F.lit(0)))
-    return out.drop("_changed", "_pattern")
+        out = out.withColumn(count_col, F.coalesce(f"{changed}.n", F.lit(0)))
+    return out.drop(changed, pattern)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +29,12 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives the text again.
-
-    The model writes spaces as U+2581, so that character comes back as a space.
-    """
-    model = vocabulary("piece_bpe_32k.model", tokenizer_dir)
+    """Piece ids of every document, and whether decoding them gives the text again."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    ids = docs.withColumn("piece_ids", pieces.encode(spark, F.col("text"), model))
-    back = ids.withColumn("back", pieces.decode(spark, F.col("piece_ids"), model))
-    return back.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
-                       F.col("back").eqNullSafe(F.replace("text", F.lit(pieces.SPACE), F.lit(" "))).alias("round_trip"))
+    found = docs.select("doc_id", pieces.encode_and_verify(
+        spark, F.col("text"), vocabulary("piece_bpe_32k.model", tokenizer_dir)).alias("found"))
+    return found.select("doc_id", F.coalesce(F.size("found.piece_ids"), F.lit(0)).alias("n_pieces"),
+                        "found.piece_ids", F.col("found.same").alias("round_trip"))
 
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -94,14 +92,24 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-#: The key of a shared demonstration run; production runs pass their own secret.
-PSEUDONYM_KEY = "demonstration"
+@functools.cache
+def _own_key() -> str:
+    return secrets.token_hex(32)
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret of the session setting ``spark.eventide.pseudonymKey``.
+
+    Without the setting a random key is drawn, which links equal values within
+    one application and nobody can undo afterwards.
+    """
+    return spark.conf.get("spark.eventide.pseudonymKey", None) or _own_key()
 
 
-def pseudonymised_documents(spark: SparkSession, root: str, key: str = PSEUDONYM_KEY) -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data replaced by linked pseudonyms."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    return pseudonyms.pseudonymise(docs, key, count_col="n_replaced")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark), count_col="n_replaced")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -111,12 +119,17 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and a digest of what is left."""
+    """How much of every document repeats elsewhere, and what is left.
+
+    ``text`` is the rest as text; where a passage began or ended inside a
+    character, a replacement character stands for its remaining bytes.
+    """
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return repeats.remove_repeats(docs).select(
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def repetition_report(docs: DataFrame) -> DataFrame:

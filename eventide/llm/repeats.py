@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.anchors import WINDOW, Hashes, anchored_runs
-from eventide.llm.storage import stored
+from eventide.llm.storage import stored, unused
 from eventide.session import ship_package
 
 #: Texts are hashed in buffers of about this many bytes.
@@ -100,9 +100,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("kept", "removed")
-    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col))
+    row_key, cuts_of, both = (unused(docs, n) for n in ("key", "cuts", "both"))
+    keyed = docs.withColumn(row_key, F.xxhash64(id_col, text_col))
     runs = stored(keyed.where(F.octet_length(text_col) >= WINDOW)
-                  .select(F.col("_key").alias("key"), F.col(text_col).cast("binary").alias("bytes"))
+                  .select(F.col(row_key).alias("key"), F.col(text_col).cast("binary").alias("bytes"))
                   .mapInArrow(_all_runs, "key long, core long, extent long, first int, more int"), "runs")
 
     extents = stored(runs.groupBy("core", "extent").agg(
@@ -111,7 +112,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     asked = (extents.join(mixed, "core").withColumn("slices", F.ceil(F.col("kinds") / TOGETHER))
              .groupBy("one.key").agg(F.collect_list(F.struct(
                  "core", "extent", "slices", F.col("one.first").alias("first"), F.col("one.more").alias("more"))).alias("asked")))
-    compared = (keyed.select(F.col("_key").alias("key"), F.col(text_col).cast("binary").alias("bytes")).join(asked, "key")
+    compared = (keyed.select(F.col(row_key).alias("key"), F.col(text_col).cast("binary").alias("bytes")).join(asked, "key")
                 .select("bytes", F.explode("asked").alias("a"))
                 .select("a.core", "a.extent", "a.slices", F.expr("substring(bytes, a.first + 1, a.more + %d)" % WINDOW).alias("bytes"))
                 .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))))
@@ -127,7 +128,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cuts = (runs.join(cut, "extent")
             .select("key", (F.col("first") + F.col("low")).alias("start"),
                     (F.col("first") + F.col("high") + WINDOW).alias("end"))
-            .distinct().groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("start", "end")).alias("_cuts")))
+            .distinct().groupBy(F.col("key").alias(row_key)).agg(F.collect_list(F.struct("start", "end")).alias(cuts_of)))
     without = F.arrow_udf(_without, "kept binary, removed array<struct<start: int, end: int>>")
-    found = keyed.join(cuts, "_key", "left").withColumn("_found", without(F.col(text_col).cast("binary"), F.col("_cuts")))
-    return found.select(*docs.columns, "_found.kept", "_found.removed")
+    found = keyed.join(cuts, row_key, "left").withColumn(both, without(F.col(text_col).cast("binary"), F.col(cuts_of)))
+    return found.select(*docs.columns, f"{both}.kept", f"{both}.removed")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.storage import stored
+from eventide.llm.storage import stored, unused
 from eventide.llm.words import buffers, shingles, xxh64
 from eventide.session import ship_package
 
@@ -139,11 +139,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """The documents without near copies: of each component the row with the smallest id stays.
 
-    All columns are kept.  Rows that repeat both id and text count once.
+    All columns are kept.  Rows that repeat both id and text count once; an empty table stays empty.
     """
     kept = (_components(docs, id_col, text_col, shingle)
             .groupBy("root").agg(F.min(F.struct("id", "text_hash")).alias("kept"))
-            .select(F.col("kept.id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash")))
-    same = F.col(id_col).eqNullSafe(F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_hash"))
-    return (docs.withColumn("_text_hash", F.xxhash64(text_col)).join(kept, same, "left_semi")
-            .dropDuplicates([id_col, "_text_hash"]).drop("_text_hash"))
+            .select("kept.*").alias("kept"))
+    text_hash = unused(docs, "text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64(text_col)).alias("docs")
+    same = (F.col(f"docs.{id_col}").eqNullSafe(F.col("kept.id"))
+            & (F.col(f"docs.{text_hash}") == F.col("kept.text_hash")))
+    return hashed.join(kept, same, "left_semi").dropDuplicates([id_col, text_hash]).drop(text_hash)

@@ -31,3 +31,9 @@ def test_odd_texts(spark):
     assert kept.columns == docs.columns and {1, 2} <= {r.score for r in kept.collect()} <= {1, 2, 6}
     none = learn_languages(docs.limit(0))
     assert none == {} and docs.select(language(spark, F.col("text"), none)["lang"]).distinct().first()[0] == "und"
+
+
+def test_copies_take_no_place_among_the_samples(spark):
+    rows = [("the same words again " * 20, "en")] * 500 + [(f"text number {i} of many " * 20, "en") for i in range(50)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert learn_languages(docs) == learn_languages(docs.distinct())

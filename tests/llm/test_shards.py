@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
-from eventide.llm.shards import shuffled_shards
+import pyarrow.parquet as pq
+
+from eventide.llm.shards import shuffled_shards, write_shards
 
 
 def test_every_record_has_one_slot(spark):
@@ -27,3 +29,19 @@ def test_every_record_has_one_slot(spark):
     other = shuffled_shards(docs, 16, seed=4).collect()
     assert sorted(map(str, other)) != sorted(map(str, got))
     assert shuffled_shards(docs.limit(0), 16).count() == 0
+
+
+def test_partition_counts_do_not_matter(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat(cast(id as string), 9) as text")
+    seen = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in (3, 11):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        seen.append(sorted(map(tuple, shuffled_shards(docs.repartition(partitions), 4, bucket_bytes=20_000).collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen[0] == seen[1]
+    write_shards(shuffled_shards(docs, 4, bucket_bytes=20_000), f"{tmp_path}/out")
+    for shard in range(4):
+        files = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
+        slots = [x for f in files for x in pq.read_table(f, columns=["slot"])["slot"].to_pylist()]
+        assert slots == list(range(750))
