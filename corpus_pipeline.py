@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import contamination, languages, pieces, pseudonyms, simhash
-from eventide.llm.queries import PSEUDONYM_KEY, vocabulary
+from eventide.llm.queries import pseudonym_key, vocabulary
 from eventide.llm.storage import stored
 from eventide.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
-    return pseudonyms.pseudonymise(docs, PSEUDONYM_KEY).withColumn("n_chars", F.length("text").cast("long"))
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
