@@ -586,4 +586,4 @@ def linucb_trainer_stream(spark: SparkSession, root: str, slices: int = 4) -> Da
     replay(read_table(spark, root, "rec_feedback"), src, lambda: trainer.run_trainer(
         spark, history_events(spark, root), dedup_messages(file_topic(spark, src, "rec_feedback")), store, checkpoint,
         available_now=True), slices)
-    return store.read("models", trainer.MODEL_SCHEMA)
+    return store.models()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,11 @@ def state_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join(s.strip("/") if i else s for i, s in enumerate(segs))
 
 
+def table_path(spark: SparkSession, source: str, name: str) -> str:
+    """The lasting place of a table made from the stored tables of one folder; the next run finds it there."""
+    return state_path(spark, "tables", hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16], name)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local paths work with Python's os module."""
     return path[5:] if path.startswith("file:") else path

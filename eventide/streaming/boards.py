@@ -1,7 +1,7 @@
 """Live leaderboards on the score stream.
 
 Running totals per (player, team) are kept as absolute values in a stored
-table; each micro-batch adds its own partial sums, ranks the boards from the
+table; each micro-batch writes those of its own players, ranks the boards from all
 totals, compares them with the boards published before and writes only the
 ranks whose row changed.  Totals are absolute and every write is tagged
 with its batch id, so a repeated micro-batch (after a failure) changes
@@ -22,6 +22,7 @@ from eventide.sources.tables import scan_or_empty
 from eventide.streaming.store import VersionedTables
 
 PAIR_SCHEMA = "user_id string, team_id string, player_total bigint, team_name string"
+PAIR_KEYS = ["user_id", "team_id"]
 BOARD_COLUMNS = {
     "top_teams": ["rnk", "team_id", "team_name", "total_score"],
     "top_players": ["rnk", "user_id", "team_name", "total_score"],
@@ -63,6 +64,9 @@ def boards_from_pairs(pairs: DataFrame, n: int = 10) -> dict[str, DataFrame]:
 class BoardStore(VersionedTables):
     """Stored pair totals, published boards and the change log under one folder."""
 
+    def pairs(self, uncommitted: bool = False) -> DataFrame:
+        return self.newest("pairs", PAIR_SCHEMA, PAIR_KEYS, uncommitted=uncommitted)
+
     def last_batch(self) -> int:
         """Id of the last micro-batch whose writes all completed."""
         version = self.version()
@@ -100,12 +104,13 @@ def apply_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: int = 10)
         return
     part = batch.groupBy("user_id", "team_id").agg(F.sum("score").cast("long").alias("player_total"),
                                                    F.max("team_name").alias("team_name"))
-    merged = (store.read("pairs", PAIR_SCHEMA).unionByName(part)
+    played = store.pairs().join(part.select(*PAIR_KEYS), PAIR_KEYS, "left_semi")
+    merged = (played.unionByName(part)
               .groupBy("user_id", "team_id").agg(F.sum("player_total").cast("long").alias("player_total"),
                                                  F.max("team_name").alias("team_name")))
     olds = {name: store.read(name, board_schema(name)) for name in BOARD_COLUMNS}
-    store.write("pairs", merged, batch_id)
-    new_boards = boards_from_pairs(store.read("pairs", PAIR_SCHEMA, batch_id), n)
+    store.upsert("pairs", merged, batch_id, PAIR_SCHEMA, PAIR_KEYS)
+    new_boards = boards_from_pairs(store.pairs(uncommitted=True), n)
     changes = None
     for name, board in new_boards.items():
         board = board.cache()
@@ -249,12 +254,10 @@ def apply_streak_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: in
     """Keep each player's newest computed row and republish the hot-streak board."""
     if batch_id <= store.last_batch():
         return
-    latest = store.read("latest", LATEST_SCHEMA).unionByName(batch.select("user_id", "t", "short_term_avg",
-                                                                           "long_term_avg"))
-    latest = latest.groupBy("user_id").agg(F.max(F.struct("t", "short_term_avg", "long_term_avg")).alias("m")) \
-        .select("user_id", "m.*")
-    store.write("latest", latest, batch_id)
-    latest = store.read("latest", LATEST_SCHEMA, batch_id)
+    newest = (batch.groupBy("user_id").agg(F.max(F.struct("t", "short_term_avg", "long_term_avg")).alias("m"))
+              .select("user_id", "m.*"))
+    store.upsert("latest", newest, batch_id, LATEST_SCHEMA, ["user_id"], [F.col("t")])
+    latest = store.newest("latest", LATEST_SCHEMA, ["user_id"], [F.col("t")], uncommitted=True)
     hot = (latest.where(F.col("long_term_avg") > 0)
            .withColumn("hotness", F.col("short_term_avg") / F.col("long_term_avg")))
     board = lb.rank_top(hot, [F.desc("hotness"), F.asc("user_id")], n).select(

@@ -1,65 +1,56 @@
-"""Change capture as a stream: each micro-batch upserts the newest change per key into its table.
+"""Change capture as a stream: each micro-batch adds the newest change per key to its table.
 
 A table's stored form keeps, per key, the newest change seen so far (op, log
 position and row), so deletes survive until a newer change arrives and the
-result does not depend on how the log is cut into batches.  Each batch
-writes a new version tagged with its id; a repeated batch is skipped.
+result does not depend on how the log is cut into batches.  A batch is parsed
+and written once for all tables; a repeated batch is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators import cdc
-from eventide.sources.tables import scan_or_empty
+from eventide.sources.sinks import latest_per_key
+from eventide.streaming.store import VersionedTables
 
-LOG_SCHEMA = "id string, op string, lsn bigint, kafka_offset bigint, after_json string"
+LOG_SCHEMA = "table_name string, id string, op string, lsn bigint, kafka_offset bigint, after_json string"
+LOG_KEYS = ["table_name", "id"]
+LOG_ORDER = ["lsn", "kafka_offset"]
 
 
-class ChangeStore:
-    """Newest change per key for each captured table."""
+class ChangeStore(VersionedTables):
+    """The newest change per key of all captured tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def newest_changes(self) -> DataFrame:
+        return self.newest("changes", LOG_SCHEMA, LOG_KEYS, [F.col(c) for c in LOG_ORDER])
 
-    def _pointer(self, table: str) -> str | None:
-        from eventide.session import read_pointer
-        return read_pointer(self.spark, f"{self.root}/{table}/_current")
-
-    def newest(self, table: str) -> DataFrame:
-        cur = self._pointer(table)
-        return scan_or_empty(self.spark, cur, LOG_SCHEMA) if cur else self.spark.createDataFrame([], LOG_SCHEMA)
-
-    def version(self, table: str) -> int:
-        cur = self._pointer(table)
-        return -1 if cur is None else int(cur.rsplit("v=", 1)[1])
-
-    def write(self, table: str, df: DataFrame, version: int) -> None:
-        folder = f"{self.root}/{table}/v={version}"
-        df.write.mode("overwrite").parquet(folder)
-        from eventide.session import write_pointer
-        write_pointer(self.spark, f"{self.root}/{table}/_current", folder)
+    def catch_up(self, changes: DataFrame) -> int:
+        """Store what parsed changes add to the tables; how many keys changed."""
+        return self.merge("changes", newest_changes(changes), LOG_SCHEMA, LOG_KEYS, [F.col(c) for c in LOG_ORDER])
 
     def current(self, table: str, time_cols: tuple[str, ...] = ()) -> DataFrame:
         """The table as it stands: newest rows, deleted keys left out, typed."""
-        live = self.newest(table).where(F.col("op") != "d").select("id", "after_json")
-        return cdc.typed_rows(live, table, time_cols)
+        live = self.newest_changes().where((F.col("table_name") == table) & (F.col("op") != "d"))
+        return cdc.typed_rows(live.select("id", "after_json"), table, time_cols)
+
+
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """The newest change per table and key among parsed changes, as the store keeps them."""
+    rows = changes.where("table_name is not null").withColumnRenamed("row_id", "id")
+    return latest_per_key(rows.select("table_name", "id", "op", "lsn", "kafka_offset", "after_json"), LOG_KEYS,
+                          [F.col(c) for c in LOG_ORDER])
 
 
 def apply_changes(store: ChangeStore, messages: DataFrame, batch_id: int, tables: tuple[str, ...]) -> None:
-    """Route one micro-batch of change messages to their tables and keep the newest change per key."""
-    parsed = cdc.parse_changes(messages, tables)
-    for table in tables:
-        if batch_id <= store.version(table):
-            continue
-        mine = parsed.where(F.col("table_name") == table).select(
-            F.col("row_id").alias("id"), "op", "lsn", "kafka_offset", "after_json")
-        both = store.newest(table).unionByName(mine)
-        newest = (both.groupBy("id").agg(F.max_by(F.struct("op", "lsn", "kafka_offset", "after_json"),
-                                                  F.struct("lsn", "kafka_offset")).alias("m"))
-                  .select("id", "m.*"))
-        store.write(table, newest, batch_id)
+    """Store the newest change per key of one micro-batch of change messages."""
+    done = store.version()
+    if done is not None and batch_id <= done:
+        return
+    newest = newest_changes(cdc.parse_changes(messages, tables))
+    store.upsert("changes", newest, batch_id, LOG_SCHEMA, LOG_KEYS, [F.col(c) for c in LOG_ORDER])
+    store.commit(batch_id)
 
 
 def run_cdc(messages: DataFrame, store: ChangeStore, checkpoint: str, tables: tuple[str, ...],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.core import iso_ts
 from eventide.plans import sales
 from eventide.sources import sinks
-from eventide.sources.tables import SCHEMAS, scan_or_empty
+from eventide.sources.tables import SCHEMAS, scan_or_empty, schema_of
 from eventide.streaming.store import VersionedTables
 
 SNAPSHOT_SCHEMA = "refresh_at timestamp, orders bigint, items bigint, sales bigint"
@@ -23,8 +23,8 @@ SNAPSHOT_SCHEMA = "refresh_at timestamp, orders bigint, items bigint, sales bigi
 class DashboardStore(VersionedTables):
     """The newest version of every item, and the KPIs of each refresh."""
 
-    def items(self, version: int | None = None) -> DataFrame:
-        return self.read("items", SCHEMAS["shop_order_items"], version)
+    def items(self, uncommitted: bool = False) -> DataFrame:
+        return self.newest("items", SCHEMAS["shop_order_items"], ["item_id"], [iso_ts("updated_at")], uncommitted)
 
     def snapshots(self) -> DataFrame:
         return scan_or_empty(self.spark, f"{self.root}/snapshots", SNAPSHOT_SCHEMA + ", batch_id bigint")
@@ -35,9 +35,10 @@ def refresh(store: DashboardStore, users: DataFrame, products: DataFrame, batch:
     """Upsert one micro-batch of item versions, then store the KPIs over the lookback."""
     if batch_id <= (-1 if store.version() is None else store.version()):
         return
-    merged = sinks.upsert(store.items(), batch.select(*store.items().columns), ["item_id"], [iso_ts("updated_at")])
-    store.write("items", merged, batch_id)
-    items = store.items(batch_id)
+    order = [iso_ts("updated_at")]
+    newest = sinks.latest_per_key(batch.select(*schema_of("shop_order_items").names), ["item_id"], order)
+    store.upsert("items", newest, batch_id, SCHEMAS["shop_order_items"], ["item_id"], order)
+    items = store.items(uncommitted=True)
     now = items.select(F.max(iso_ts("created_at"))).scalar()
     recent = items.where((iso_ts("created_at") >= now - F.expr(f"INTERVAL {lookback}"))
                          & (iso_ts("created_at") <= now))

@@ -24,6 +24,12 @@ MODEL_SCHEMA = "key string, product_id string, a_inv array<array<double>>, b arr
 class TrainerStore(VersionedTables):
     """Statistics, published models and quarantined messages under one folder."""
 
+    def statistics(self, uncommitted: bool = False) -> DataFrame:
+        return self.newest("state", STATE_SCHEMA, ["arm"], uncommitted=uncommitted)
+
+    def models(self) -> DataFrame:
+        return self.newest("models", MODEL_SCHEMA, ["key"])
+
     def quarantine(self) -> DataFrame:
         return scan_or_empty(self.spark, f"{self.root}/quarantine",
                              "kafka_partition int, kafka_offset bigint, value string, reason string")
@@ -39,8 +45,9 @@ def bootstrap(store: TrainerStore, history: DataFrame) -> None:
     if store.version() is not None:
         return
     state = bd.linucb_stats(history)
-    store.write("state", state, -1)
-    store.write("models", publish(bd.linucb_solve(state)), -1)
+    store.upsert("state", state, -1, STATE_SCHEMA, ["arm"])
+    stored = store.statistics(uncommitted=True)
+    store.upsert("models", publish(bd.linucb_solve(stored)), -1, MODEL_SCHEMA, ["key"])
     store.commit(-1)
 
 
@@ -56,14 +63,10 @@ def apply_feedback(store: TrainerStore, messages: DataFrame, batch_id: int) -> N
     events = decoded.where(F.col("status") == "ok").select(F.col("product_id").alias("arm"), "reward",
                                                            "context_vector")
     delta = bd.linucb_stats(events, with_identity=False)
-    state = bd.linucb_add(store.read("state", STATE_SCHEMA), delta)
-    store.write("state", state, batch_id)
-    stored = store.read("state", STATE_SCHEMA, batch_id)
-    changed = stored.join(delta.select("arm"), "arm", "left_semi")
-    fresh = publish(bd.linucb_solve(changed))
-    models = (store.read("models", MODEL_SCHEMA).join(fresh.select("key"), "key", "left_anti")
-              .unionByName(fresh))
-    store.write("models", models, batch_id)
+    before = store.statistics().join(delta.select("arm"), "arm", "left_semi")
+    store.upsert("state", bd.linucb_add(before, delta), batch_id, STATE_SCHEMA, ["arm"])
+    changed = store.statistics(uncommitted=True).join(delta.select("arm"), "arm", "left_semi")
+    store.upsert("models", publish(bd.linucb_solve(changed)), batch_id, MODEL_SCHEMA, ["key"])
     store.commit(batch_id)
 
 

@@ -44,7 +44,7 @@ def test_trainer_stream_equals_batch_fit(spark, tmp_path):
     feed = file_topic(spark, src, "rec_feedback").dropDuplicates(["kafka_partition", "kafka_offset"])
     q = trainer.run_trainer(spark, rec.history_events(spark, d), feed, store, ckpt, available_now=True)
     q.awaitTermination()
-    got = {r.key: r for r in store.read("models", trainer.MODEL_SCHEMA).collect()}
+    got = {r.key: r for r in store.models().collect()}
     want = {r.key: r for r in rec.linucb_train_job(spark, d).collect()}
     assert got.keys() == want.keys()
     for k, r in want.items():
