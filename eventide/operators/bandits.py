@@ -5,10 +5,9 @@ LinUCB (Li, Chu, Langford and Schapire, 2010) keeps per arm
 they are one ``groupBy(arm)`` with d(d+1)/2 + d sum columns, combined
 map-side; two batches of statistics add up to the statistics of their
 union.  Matrix inversion and per-request ranking run on Arrow batches with
-NumPy inside Spark tasks; the per-arm model table that ranking needs is
-bounded by the catalogue size, which is checked before it is broadcast.
-Random draws come from generators seeded by (seed, policy, request), so
-results do not depend on partitioning or retries.
+NumPy inside Spark tasks, which meet the arms in blocks, so the catalogue may
+have any size.  Random draws are hashes of (seed, policy, request, arm), so
+results do not depend on partitioning, blocks or retries.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +27,8 @@ DIM = 15
 CONTEXT = ["age", "latitude", "longitude", "gender_F", "gender_M", "traffic_source_Display", "traffic_source_Email",
            "traffic_source_Facebook", "traffic_source_Organic", "traffic_source_Search", "is_morning",
            "is_afternoon", "is_evening", "is_weekend", "is_weekday"]
-#: Largest model table that ranking broadcasts to every task.
-MAX_BROADCAST_ARMS = 200_000
+#: Arms whose models a task holds at a time while it ranks requests.
+BLOCK_ARMS = 4096
 
 
 # ---------------------------------------------------------------- decoding
@@ -207,21 +206,6 @@ def models_or_cold_start(arms: DataFrame, models: DataFrame, dim: int = DIM) ->
 ScoreFn = Callable[[np.ndarray, np.ndarray, dict, pd.DataFrame], np.ndarray]
 
 
-def _model_arrays(models: DataFrame, dim: int) -> dict:
-    n = models.count()
-    if n > MAX_BROADCAST_ARMS:
-        raise ValueError(f"{n} arms exceed the broadcast bound {MAX_BROADCAST_ARMS}")
-    pdf = models.orderBy("arm").toPandas()
-    out = {"arms": pdf["arm"].to_numpy(dtype="int64")}
-    if "a_inv" in pdf:
-        out["a_inv"] = _matrices(pdf["a_inv"], dim)
-        out["theta"] = np.stack(list(pdf["theta"])).astype(float) if n else np.zeros((0, dim))
-    for c in pdf.columns:
-        if c not in ("arm", "a_inv", "b", "theta"):
-            out[c] = pdf[c].to_numpy()
-    return out
-
-
 def ucb_scores(x: np.ndarray, params: dict, alpha: float) -> np.ndarray:
     """``x . theta + alpha sqrt(x^T a_inv x)`` for every request row and arm."""
     mean = x @ params["theta"].T
@@ -233,60 +217,129 @@ def ucb_scores(x: np.ndarray, params: dict, alpha: float) -> np.ndarray:
     return mean + alpha * np.sqrt(np.maximum(var, 0.0))
 
 
+def _block_arrays(rows: list[pd.DataFrame], columns: list[str], dim: int) -> dict:
+    """The models of one block as arrays, by arm."""
+    pdf = pd.concat(rows).sort_values("arm")
+    out = {"arms": pdf["arm"].to_numpy(dtype="int64")}
+    for c in columns:
+        if c == "a_inv":
+            out[c] = _matrices(pdf[c], dim)
+        elif c == "theta":
+            out[c] = np.stack(list(pdf[c])).astype(float)
+        elif c not in ("arm", "b"):
+            out[c] = pdf[c].to_numpy()
+    return out
+
+
 def rank_requests(requests: DataFrame, id_cols: list[str], models: DataFrame, score: ScoreFn,
                   k: int | None, extra_cols: list[str] | None = None, dim: int = DIM,
-                  x_col: str = "context_vector") -> DataFrame:
-    """Score every arm for every request on Arrow batches; keep the ``k`` best (or all when None).
+                  x_col: str = "context_vector", block_arms: int = BLOCK_ARMS) -> DataFrame:
+    """Score every arm for every request; keep the ``k`` best (or all when None).
 
     ``score(x, keys, params, batch)`` returns an (n, arms) matrix; ranking is
     by score descending, ties to the smaller arm.  It may instead return a
     pair (ranking keys, reported scores) when a policy ranks by a random draw
-    but reports its own estimate.  Output: the id columns, ``rank`` (when
-    ``k``), ``arm`` and ``score``.
+    but reports its own estimate.  A score must depend on its request and arm
+    alone.  Output: the id columns, ``rank`` (when ``k``), ``arm`` and ``score``.
+
+    Arms are dealt into blocks of about ``block_arms``.  A task reads the
+    models of one block, then passes a share of the requests by them and keeps
+    the best ``k`` of each, which are merged per request.  So neither the
+    driver nor any task holds all models, and block sizes do not change results.
     """
-    spark = requests.sparkSession
     from eventide.session import ship_package
+    spark = requests.sparkSession
     ship_package(spark)
-    params = _model_arrays(models, dim)
-    bc = spark.sparkContext.broadcast(params)
-    extra = extra_cols or []
-    fields = [requests.schema[c] for c in id_cols]
-    out_fields = [T.StructField(f.name, f.dataType) for f in fields]
-    if k:
-        out_fields.append(T.StructField("rank", T.IntegerType()))
-    out_fields += [T.StructField("arm", T.LongType()), T.StructField("score", T.DoubleType())]
-    schema = T.StructType(out_fields)
+    models = models.persist()
+    blocks = max(1, -(-models.count() // block_arms))
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns, extra = models.columns, extra_cols or []
+    ids = [requests.schema[c] for c in id_cols]
+    block_of = F.pmod(F.xxhash64("arm"), F.lit(blocks)).cast("int")
+    dealt = models.select(
+        block_of.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), F.lit(0).alias("asks"),
+        *[F.lit("0").cast(f.dataType).alias(f"id_{f.name}") for f in ids],
+        *[F.col(c).alias(f"model_{c}") for c in columns])
+    asked = requests.select(
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+        F.pmod(F.xxhash64(*id_cols), F.lit(shares)).cast("int").alias("share"), F.lit(1).alias("asks"),
+        *[F.col(c).alias(f"id_{c}") for c in id_cols], F.col(x_col).alias("x"),
+        *[F.col(c).alias(f"with_{c}") for c in extra], F.lit(0).cast("long").alias("model_arm"))
+    both = (dealt.unionByName(asked, allowMissingColumns=True).repartition("block", "share")
+            .sortWithinPartitions("block", "share", "asks"))
+    schema = T.StructType([*ids, T.StructField("arm", T.LongType()), T.StructField("by", T.DoubleType()),
+                           T.StructField("score", T.DoubleType())])
+
+    def best(pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
+        x = np.stack(list(pdf["x"])).astype(float)
+        asking = pdf[[f"id_{c}" for c in id_cols]].set_axis(id_cols, axis=1).assign(**{c: pdf[f"with_{c}"] for c in extra})
+        by = score(x, asking[id_cols[0]].to_numpy(), params, asking)
+        by, reported = by if isinstance(by, tuple) else (by, by)
+        arms = params["arms"]
+        kept = min(k or len(arms), len(arms))
+        cols = np.argsort(-by, axis=1, kind="stable")[:, :kept].reshape(-1)
+        rows = np.repeat(np.arange(len(pdf)), kept)
+        return pd.DataFrame({c: asking[c].to_numpy()[rows] for c in id_cols} | {
+            "arm": arms[cols], "by": np.asarray(by, float)[rows, cols], "score": np.asarray(reported, float)[rows, cols]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        p = bc.value
-        arms = p["arms"]
+        here, rows, params = None, [], None
         for pdf in batches:
-            if len(pdf) == 0 or len(arms) == 0:
-                continue
-            x = np.stack(list(pdf[x_col])).astype(float)
-            s = score(x, pdf[id_cols[0]].to_numpy(), p, pdf)
-            s, reported = s if isinstance(s, tuple) else (s, s)
-            if k:
-                kk = min(k, len(arms))
-                order = np.argsort(-s, axis=1, kind="stable")[:, :kk]
-                rows = np.repeat(np.arange(len(pdf)), kk)
-                cols = order.reshape(-1)
-                data = {c: pdf[c].to_numpy()[rows] for c in id_cols}
-                data["rank"] = np.tile(np.arange(1, kk + 1, dtype="int32"), len(pdf))
-            else:
-                rows = np.repeat(np.arange(len(pdf)), len(arms))
-                cols = np.tile(np.arange(len(arms)), len(pdf))
-                data = {c: pdf[c].to_numpy()[rows] for c in id_cols}
-            data["arm"] = arms[cols]
-            data["score"] = np.asarray(reported, dtype=float)[rows, cols]
-            yield pd.DataFrame(data)
-
-    return requests.select(*id_cols, x_col, *extra).mapInPandas(run, schema)
-
-
-def visit_rng(seed: int, policy: int, key: int) -> np.random.Generator:
-    """A generator fixed by (seed, policy, request key)."""
-    return np.random.default_rng([seed, policy, int(key) & 0xFFFFFFFFFFFF])
+            for at, part in pdf.groupby(["block", "share"], sort=False):
+                if at != here:
+                    here, rows, params = at, [], None
+                known = part[part["asks"] == 0]
+                if len(known):
+                    rows.append(known[[f"model_{c}" for c in columns]].set_axis(columns, axis=1))
+                asks = part[part["asks"] == 1]
+                if len(asks) and rows:
+                    params = params or _block_arrays(rows, columns, dim)
+                    yield best(asks, params)
+
+    found = both.mapInPandas(run, schema)
+    if not k:
+        return found.drop("by")
+    rank = F.row_number().over(Window.partitionBy(*id_cols).orderBy(F.desc("by"), "arm"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select(*id_cols, "rank", "arm", "score")
+
+
+def draws(seed: int, policy: int, keys: np.ndarray, arms: np.ndarray, nth: int = 0) -> np.ndarray:
+    """Uniform numbers between 0 and 1, fixed by (seed, policy, request key, arm, nth)."""
+    def mix(z: np.ndarray) -> np.ndarray:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # the finaliser of SplitMix64
+            z = (z ^ (z >> np.uint64(shift))) * np.uint64(factor)
+        return z ^ (z >> np.uint64(31))
+
+    start = mix(np.array([seed << 20 ^ policy << 10 ^ nth], np.uint64))
+    by_key = mix(np.asarray(keys).astype(np.int64).view(np.uint64) + start)
+    both = mix(by_key[:, None] ^ mix(np.asarray(arms, np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))[None, :])
+    return ((both >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
+
+
+def normal_draws(seed: int, policy: int, keys: np.ndarray, arms: np.ndarray, nth: int = 0) -> np.ndarray:
+    """Standard normal numbers, fixed like ``draws``."""
+    u, v = (draws(seed, policy, keys, arms, 2 * nth + i) for i in (0, 1))
+    return np.sqrt(-2 * np.log(u)) * np.cos(2 * np.pi * v)
+
+
+def beta_draws(seed: int, policy: int, keys: np.ndarray, arms: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Beta(a, b) numbers with a and b of at least 1, one pair for each request and arm, fixed like ``draws``."""
+    def gamma(shape: np.ndarray, first: int) -> np.ndarray:
+        # Marsaglia and Tsang: a cubed normal number is kept or drawn again
+        d = shape - 1 / 3
+        c, out = 1 / np.sqrt(9 * d), np.full(shape.shape, np.nan)
+        for nth in range(first, first + 60, 2):
+            z = normal_draws(seed, policy, keys, arms, nth)
+            v = np.maximum(1 + c * z, 1e-300) ** 3
+            kept = np.isnan(out) & (1 + c * z > 0) & (
+                np.log(draws(seed, policy, keys, arms, 2 * nth + 2)) < z * z / 2 + d - d * v + d * np.log(v))
+            out[kept] = (d * v)[kept]
+            if not np.isnan(out).any():
+                break
+        return np.where(np.isnan(out), shape, out)
+
+    x = gamma(a, 0)
+    return x / (x + gamma(b, 100))
 
 
 # ---------------------------------------------------------------- replay
@@ -301,7 +354,7 @@ def replay_metrics(recs: DataFrame, log: DataFrame, k: int = 5) -> DataFrame:
     and kept unclicked visits, ties counting half.
     """
     kept = (log.select("line_number", "arm", "reward")
-            .join(recs.select("line_number", "arm", "score"), ["line_number", "arm"]))
+            .join(recs.select("line_number", "arm", "score"), ["line_number", "arm"])).persist()
     per_score = kept.groupBy("score").agg(F.count_if(F.col("reward") == 1).alias("pos"),
                                           F.count_if(F.col("reward") != 1).alias("neg"))
     ranked = running_sum(per_score.withColumn("_b", F.floor(F.col("score") * 1000)), [], "_b",
@@ -319,3 +372,22 @@ def replay_metrics(recs: DataFrame, log: DataFrame, k: int = 5) -> DataFrame:
         visits.alias("visits"), n_kept.alias("kept"), clicks.alias("clicks"), ctr.alias("ctr"),
         F.sqrt(ctr * (1 - ctr) / n_kept).alias("se"), recall.alias("recall"), (recall / k).alias("precision"),
         F.try_divide(auc_num, pairs.cast("double")).alias("auc"))
+
+
+def inverse_propensity(log: DataFrame, offered: DataFrame, ids: list[str], k: int) -> DataFrame:
+    """The click rate a policy would earn, from a log whose arms were shown with unequal shares.
+
+    ``log`` has ``ids``, ``arm`` and ``reward``; ``offered`` has the policy's
+    ``k`` arms per visit.  ``ips`` divides the weighted clicks by all visits,
+    ``snips`` by the weights of the visits where the policy offers the logged arm.
+    """
+    shares = log.groupBy("arm").agg(F.count("*").alias("shown"))
+    judged = (log.join(offered.select(*ids, "arm", F.lit(1).alias("match")), [*ids, "arm"], "left").join(shares, "arm"))
+    weight = F.col("match") / F.col("shown")  # the inverse share, in units of 1 / events
+    sums = judged.agg(F.count("*").alias("events"), F.count("match").alias("matched"),
+                      F.count_if((F.col("reward") == 1) & F.col("match").isNotNull()).alias("clicks"),
+                      F.avg("reward").alias("logged_ctr"), F.sum(F.col("reward") * weight).alias("won"),
+                      F.sum(weight).alias("weights"))
+    return sums.select("events", "matched", "clicks", "logged_ctr",
+                       F.when(F.col("events") > 0, F.coalesce("won", F.lit(0.0)) / k).alias("ips"),
+                       F.try_divide("won", "weights").alias("snips"))

@@ -13,8 +13,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.core import distinct_messages, hashed_uniform
+from eventide import session
+from eventide.functions.core import distinct_messages, hashed_uniform, iso_ts, time_flags
 from eventide.operators import bandits as bd
+from eventide.operators.encoding import (
+    fit_encoder, load_encoder, one_hot, save_encoder, scaled, svd_embedding, tfidf)
+from eventide.sources.sinks import earliest_per_key, latest_per_key, read_versioned, write_versioned
 from eventide.sources.tables import read_table
 
 SEED = 1237
@@ -102,13 +106,26 @@ def published_models(models: DataFrame) -> DataFrame:
 
 
 def linucb_train_job(spark: SparkSession, root: str) -> DataFrame:
-    """The trainer's final published store: one model per arm over history then live feedback.
+    """The trainer's published store: one model per arm over history then live feedback.
 
     Sums do not depend on event order, so the final store equals a batch fit
     over both sources; the streaming trainer (``eventide.streaming.trainer``)
     reaches the same store incrementally.
     """
-    return published_models(linucb_solve(spark, root))
+    store = session.table_path(spark, root, "click_models")
+    write_versioned(published_models(linucb_solve(spark, root)), store)
+    return read_versioned(spark, store)
+
+
+def policy_value_ips(spark: SparkSession, root: str) -> DataFrame:
+    """What a LinUCB policy trained on the history would earn from the live feedback.
+
+    The logged products were not shown evenly, so each visit whose product the
+    policy offers counts by the inverse of that product's share of the log.
+    """
+    log = (live_events(spark, root).select("kafka_partition", "kafka_offset", "arm", "reward", "context_vector")).persist()
+    offered = bd.rank_requests(log, ["kafka_partition", "kafka_offset"], history_models(spark, root), _ucb(ALPHA), K)
+    return bd.inverse_propensity(log, offered, ["kafka_partition", "kafka_offset"], K)
 
 
 def history_models(spark: SparkSession, root: str) -> DataFrame:
@@ -157,9 +174,8 @@ POLICY_CODES = {"random": 1, "popularity": 2, "lin_greedy": 3, "linucb": 4, "lin
 def _uniform_scores(seed: int, code: int):
     """Uniform random ranking; the reported score is a constant, since the draw says nothing."""
     def score(x, keys, p, batch):
-        m = len(p["arms"])
-        draws = np.stack([bd.visit_rng(seed, code, k).random(m) for k in keys])
-        return draws, np.full_like(draws, 0.5)
+        drawn = bd.draws(seed, code, keys, p["arms"])
+        return drawn, np.full_like(drawn, 0.5)
     return score
 
 
@@ -180,13 +196,8 @@ def popularity_recs(train: DataFrame, test: DataFrame, seed: int = SEED, k: int
 
     def score(x, keys, p, batch):
         w = p["weight"].astype(float)
-        out = np.empty((len(keys), len(w)))
-        for i, key in enumerate(keys):
-            u = bd.visit_rng(seed, code, key).random(len(w))
-            u = np.clip(u, 1e-300, 1.0)
-            with np.errstate(divide="ignore"):
-                kk = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -1e300 * (2.0 - u))
-            out[i] = kk
+        u = bd.draws(seed, code, keys, p["arms"])
+        out = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -1e300 * (2.0 - u))
         return out, np.broadcast_to(w, out.shape)
 
     return bd.rank_requests(test, ["line_number"], weights, score, k)
@@ -203,12 +214,8 @@ def lin_greedy_recs(train: DataFrame, test: DataFrame, seed: int = SEED, k: int
 
     def score(x, keys, p, batch):
         greedy = x @ p["theta"].T
-        rank_by = greedy.copy()
-        explored = batch["explored"].to_numpy()
-        for i, key in enumerate(keys):
-            if explored[i]:
-                rank_by[i] = bd.visit_rng(seed, code, key).random(len(p["arms"]))
-        return rank_by, greedy
+        explored = batch["explored"].to_numpy().astype(bool)[:, None]
+        return np.where(explored, bd.draws(seed, code, keys, p["arms"]), greedy), greedy
 
     return bd.rank_requests(flagged, ["line_number", "explored"], _train_models(train), score, k)
 
@@ -224,8 +231,7 @@ def lin_ts_recs(train: DataFrame, test: DataFrame, seed: int = SEED, k: int = K,
     def score(x, keys, p, batch):
         mean = x @ p["theta"].T
         spread = bd.ucb_scores(x, p, 1.0) - mean
-        z = np.stack([bd.visit_rng(seed, code, key).standard_normal(len(p["arms"])) for key in keys])
-        return mean + alpha * z * spread
+        return mean + alpha * bd.normal_draws(seed, code, keys, p["arms"]) * spread
 
     return bd.rank_requests(test, ["line_number"], _train_models(train), score, k)
 
@@ -242,14 +248,9 @@ def clusters_ts_recs(train: DataFrame, test: DataFrame, seed: int = SEED, k: int
     code = POLICY_CODES["clusters_ts"]
 
     def score(x, keys, p, batch):
-        cl = batch["cluster"].to_numpy()
-        out = np.empty((len(keys), len(p["arms"])))
-        for i, key in enumerate(keys):
-            c = int(cl[i])
-            n = p[f"n{c}"].astype(float)
-            s = p[f"c{c}"].astype(float)
-            out[i] = bd.visit_rng(seed, code, key).beta(1.0 + s, 1.0 + n - s)
-        return out
+        mine = batch["cluster"].to_numpy().astype(int)
+        shown, clicked = (np.stack([p[f"{x}{c}"] for c in range(clusters)]).astype(float)[mine] for x in "nc")
+        return bd.beta_draws(seed, code, keys, p["arms"], 1 + clicked, 1 + shown - clicked)
 
     return bd.rank_requests(te, ["line_number"], counts, score, k, extra_cols=["cluster"])
 
@@ -309,100 +310,6 @@ def compare_policies(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- sequential replay
-
-def replay_online(train: DataFrame, test: DataFrame, k: int = K, alpha: float = ALPHA,
-                  chunk_rows: int = 100_000) -> DataFrame:
-    """Replay the test log in order with a LinUCB model that learns from every kept visit.
-
-    The walk is sequential by nature (each kept visit changes one arm's
-    model before the next visit is ranked), so it runs chunk by chunk in log
-    order: one task walks one chunk of at most ``chunk_rows`` visits with
-    the model state the previous chunk left.  The state is one matrix and
-    vector per arm, so it is bounded by the catalogue, never by the log.
-    """
-    spark = train.sparkSession
-    from eventide.session import ship_package
-    ship_package(spark)
-    state = bd.linucb_stats(train.select("arm", "reward", "context_vector")).orderBy("arm").toPandas()
-    if len(state) > bd.MAX_BROADCAST_ARMS:
-        raise ValueError("too many arms to carry as replay state")
-    arms = state["arm"].to_numpy(dtype="int64")
-    a = bd._matrices(state["a"], bd.DIM)
-    b = np.stack(list(state["b"])).astype(float) if len(state) else np.zeros((0, bd.DIM))
-    a_inv = np.linalg.inv(a) if len(a) else a
-    n = test.count()
-    with_pos = running_chunks(test, chunk_rows)
-    totals = {"visits": 0, "kept": 0, "clicks": 0}
-    n_chunks = (n + chunk_rows - 1) // chunk_rows
-    for c in range(n_chunks):
-        chunk = with_pos.where(F.col("_chunk") == c)
-        bc = spark.sparkContext.broadcast((arms, a, b, a_inv))
-
-        def walk(batches, bc=bc):
-            import pandas as pd
-            arms_, a_, b_, ai_ = (np.array(v, copy=True) for v in bc.value)
-            index = {int(x): i for i, x in enumerate(arms_)}
-            parts = list(batches)
-            if not parts:
-                return
-            rows = pd.concat(parts).sort_values("line_number")
-            kept = clicks = 0
-            for x, arm, r in zip(rows["context_vector"], rows["arm"], rows["reward"]):
-                x = np.asarray(x, dtype=float)
-                theta = np.einsum("mij,mj->mi", ai_, b_)
-                score = theta @ x + alpha * np.sqrt(np.maximum(np.einsum("i,mij,j->m", x, ai_, x), 0.0))
-                top = np.argsort(-score, kind="stable")[:k]
-                j = index.get(int(arm))
-                if j is not None and j in set(top.tolist()):
-                    kept += 1
-                    clicks += int(r == 1)
-                    a_[j] += np.outer(x, x)
-                    b_[j] += r * x
-                    ai_[j] = np.linalg.inv(a_[j])
-            yield pd.DataFrame({"visits": [len(rows)], "kept": [kept], "clicks": [clicks],
-                                "state": [pickle_state(a_, b_)]})
-
-        res = (chunk.repartition(1).mapInPandas(walk, "visits long, kept long, clicks long, state binary")
-               .where(F.col("visits") > 0).collect())
-        for r in res:
-            totals["visits"] += r.visits
-            totals["kept"] += r.kept
-            totals["clicks"] += r.clicks
-            a, b = unpickle_state(r.state)
-            a_inv = np.linalg.inv(a) if len(a) else a
-    ctr = totals["clicks"] / totals["kept"] if totals["kept"] else None
-    return spark.createDataFrame([(totals["visits"], totals["kept"], totals["clicks"], ctr)],
-                                 "visits bigint, kept bigint, clicks bigint, ctr double")
-
-
-def running_chunks(test: DataFrame, chunk_rows: int) -> DataFrame:
-    """Tag each test visit with its chunk: position in log order divided by ``chunk_rows``."""
-    from eventide.operators.leaderboard import running_sum
-    one = test.withColumn("_one", F.lit(1)).withColumn("_b", F.floor(F.col("line_number") / (1 << 16)))
-    pos = running_sum(one, [], "_b", [F.col("line_number")], "_one", "_pos")
-    return pos.withColumn("_chunk", F.floor((F.col("_pos") - 1) / chunk_rows)).drop("_one", "_b", "_pos")
-
-
-def pickle_state(a: np.ndarray, b: np.ndarray) -> bytes:
-    import io
-    buf = io.BytesIO()
-    np.savez(buf, a=a, b=b)
-    return buf.getvalue()
-
-
-def unpickle_state(blob: bytes) -> tuple[np.ndarray, np.ndarray]:
-    import io
-    z = np.load(io.BytesIO(bytes(blob)))
-    return z["a"], z["b"]
-
-
-def linucb_replay_online(spark: SparkSession, root: str) -> DataFrame:
-    """Replay of the test log with a LinUCB model that keeps learning from kept visits."""
-    train, test = _split(spark, root)
-    return replay_online(train, test)
-
-
 # ---------------------------------------------------------------- encoders and contexts
 
 USER_NUMERIC = ["age", "latitude", "longitude"]
@@ -410,34 +317,73 @@ USER_CATEGORICAL = ["gender", "traffic_source"]
 
 
 def current_shop_users(spark: SparkSession, root: str) -> DataFrame:
-    from eventide.functions.core import iso_ts
-    from eventide.sources.sinks import latest_per_key
     return latest_per_key(read_table(spark, root, "shop_users"), ["user_id"], [iso_ts("updated_at")])
 
 
 def encode_users(users: DataFrame, enc) -> DataFrame:
     """Users as scaled numbers and one-hot categories, without personal fields."""
-    from eventide.operators.encoding import one_hot, scaled
     return users.select("user_id", *[scaled(c, *enc.bounds[c]).alias(c) for c in USER_NUMERIC],
                         *[x for c in USER_CATEGORICAL for x in one_hot(c, enc.vocab[c])])
 
 
 def user_features(spark: SparkSession, root: str) -> DataFrame:
     """Encoded current users; the fitted scaling and vocabularies are stored for reuse."""
-    from eventide import session
-    from eventide.operators.encoding import fit_encoder, load_encoder, save_encoder
     users = current_shop_users(spark, root)
     enc = fit_encoder(users, USER_NUMERIC, USER_CATEGORICAL)
-    path = session.state_path(spark, "encoders", "users", fresh=True)
+    path = session.table_path(spark, root, "all_users_encoding")
     save_encoder(spark, enc, path)
     return encode_users(users, load_encoder(spark, path))
 
 
+#: Users created from then on count as new: the encoding is fitted without them.
+NEW_SINCE = "2026-09-01 00:00:00"
+
+
+def current_users(spark: SparkSession, root: str) -> DataFrame:
+    """The newest row of each user with what the encoding needs; equal times go to the greatest values."""
+    order = [iso_ts("updated_at"), *map(F.col, ["created_at", "age", "gender", "latitude", "longitude", "traffic_source"])]
+    users = read_table(spark, root, "shop_users", [
+        "user_id", "updated_at", "created_at", *USER_NUMERIC, *USER_CATEGORICAL])
+    return latest_per_key(users, ["user_id"], order)
+
+
+def encode_new_users(spark: SparkSession, root: str, since: str = NEW_SINCE) -> DataFrame:
+    """Users who signed up after the encoding was fitted, encoded by its stored state alone.
+
+    New users may lie outside the fitted range, and get no column of their own
+    for a value that nobody had before.
+    """
+    users, place = current_users(spark, root), session.table_path(spark, root, "user_encoding")
+    is_new = iso_ts("created_at") >= F.lit(since).cast("timestamp")
+    save_encoder(spark, fit_encoder(users.where(~is_new), USER_NUMERIC, USER_CATEGORICAL), place)
+    encoded = encode_users(users.where(is_new), load_encoder(spark, place))
+    return encoded.select("user_id", *[F.col(c) if c in encoded.columns else F.lit(0.0).alias(c) for c in bd.CONTEXT[:10]])
+
+
+#: The mailing goes out on a Friday evening: its time flags, in the order of the context.
+MAILING_FLAGS = {"is_evening": 1.0, "is_weekday": 1.0}
+
+
+def campaign_recommendations(spark: SparkSession, root: str, k: int = K) -> DataFrame:
+    """The ``k`` products with the highest predicted click value for every user, for one mailing.
+
+    A mailing cannot explore, so scores carry no bonus.  Products and their
+    models come from the published store.
+    """
+    linucb_train_job(spark, root)
+    theta = F.transform("a_inv", lambda row: F.reduce(F.zip_with(row, "b", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x))
+    models = read_versioned(spark, session.table_path(spark, root, "click_models")).select(
+        F.col("product_id").cast("long").alias("arm"), theta.alias("theta"))
+    users = current_users(spark, root)
+    encoded = encode_users(users, fit_encoder(users, USER_NUMERIC, USER_CATEGORICAL))
+    context = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) if c in encoded.columns else F.lit(MAILING_FLAGS.get(c, 0.0))
+                        for c in bd.CONTEXT])
+    return bd.rank_requests(encoded.select("user_id", context.alias("context_vector")), ["user_id"], models,
+                            lambda x, keys, p, batch: x @ p["theta"].T, k)
+
+
 def context_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 15-number visit context for each order's first version: user features and time flags."""
-    from eventide.functions.core import iso_ts, time_flags
-    from eventide.operators.encoding import fit_encoder
-    from eventide.sources.sinks import earliest_per_key
     users = current_shop_users(spark, root)
     enc = fit_encoder(users, USER_NUMERIC, USER_CATEGORICAL)
     feats = encode_users(users, enc)
@@ -456,7 +402,6 @@ FLAGGED_IDS = list(range(1, 21))
 
 def product_features(spark: SparkSession, root: str) -> DataFrame:
     """Scaled price, listed-id flag and one-hot category per catalogue product."""
-    from eventide.operators.encoding import fit_encoder, scaled
     p = read_table(spark, root, "catalog_products", ["product_id", "category", "retail_price"])
     enc = fit_encoder(p, ["retail_price"], ["category"])
     cats = F.array(*[F.when(F.col("category") == v, 1.0).otherwise(0.0) for v in enc.vocab["category"]])
@@ -467,7 +412,6 @@ def product_features(spark: SparkSession, root: str) -> DataFrame:
 
 def product_text_embedding(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Ten-number text vector per product: TF-IDF of name and description reduced by SVD."""
-    from eventide.operators.encoding import svd_embedding, tfidf
     p = read_table(spark, root, "catalog_products", ["product_id", "name", "description"])
     text = F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("description", F.lit("")))
     return svd_embedding(tfidf(p, "product_id", text), "product_id", k)
@@ -576,7 +520,6 @@ SELECT am.arm, CAST(bv.events AS BIGINT) AS events, am.a, bv.b FROM am JOIN bv O
 
 def linucb_trainer_stream(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
     """The trainer run as a stream: history first, then the feedback topic replayed; the published store."""
-    from eventide import session
     from eventide.streaming import trainer
     from eventide.streaming.boards import dedup_messages
     from eventide.streaming.sources import file_topic, replay

@@ -158,30 +158,59 @@ def test_compare_policies_linucb_row_equals_replay(spark):
     assert cmp.loc["linucb", "auc"] > cmp.loc["random", "auc"]
 
 
-def test_online_replay_equals_local_walk(spark):
+def test_blocks_of_arms_do_not_change_the_ranking(spark):
     d = odd_dir()
-    split = rec.log_split(spark, d)
-    train, test = split.where("part = 'train'"), split.where("part = 'test'")
-    got = rec.replay_online(train, test, chunk_rows=7).first()
-    stats = bd.linucb_stats(train).orderBy("arm").toPandas()
-    arms = list(stats.arm)
-    a = [np.stack(m) for m in stats.a]
-    b = [np.array(v) for v in stats.b]
-    kept = clicks = 0
-    for r in test.orderBy("line_number").toPandas().itertuples():
-        x = np.array(r.context_vector)
-        sc = []
-        for i in range(len(arms)):
-            ai = np.linalg.inv(a[i])
-            sc.append((-(x @ ai @ b[i] + np.sqrt(x @ ai @ x)), arms[i]))
-        top = [arm for _, arm in sorted(sc)[:5]]
-        if r.arm in top:
-            kept += 1
-            clicks += int(r.reward == 1)
-            j = arms.index(r.arm)
-            a[j] = a[j] + np.outer(x, x)
-            b[j] = b[j] + r.reward * x
-    assert (got.kept, got.clicks) == (kept, clicks)
+    requests = rec.live_events(spark, d).select("kafka_partition", "kafka_offset", "context_vector")
+    found = [sorted(map(tuple, bd.rank_requests(requests, ["kafka_partition", "kafka_offset"], rec.catalogue_models(spark, d),
+                                                score, 5, block_arms=size).collect()))
+             for score in (rec._ucb(1.0), rec._uniform_scores(3, 1)) for size in (7, 5000)]
+    assert found[0] == found[1] and found[2] == found[3] and found[0] != found[2]
+
+
+def test_draws_have_their_distributions():
+    keys, arms = np.arange(300), np.arange(200)
+    u, z = bd.draws(1, 2, keys, arms), bd.normal_draws(1, 2, keys, arms)
+    a, b = np.full(u.shape, 3.0), np.full(u.shape, 9.0)
+    beta = bd.beta_draws(1, 2, keys, arms, a, b)
+    assert abs(u.mean() - 0.5) < 0.01 and abs(u.var() - 1 / 12) < 0.005
+    assert abs(z.mean()) < 0.02 and abs(z.var() - 1) < 0.03
+    assert abs(beta.mean() - 0.25) < 0.005 and abs(beta.var() - 27 / (144 * 13)) < 0.001
+    assert np.array_equal(bd.draws(1, 2, keys[7:9], arms[5:]), u[7:9, 5:])
+
+
+def test_policy_value_worked_out_by_hand(spark):
+    # arm 1 was shown in 3 of 4 visits; the policy offers it in the first two, and arm 2 in the last
+    log = spark.createDataFrame([(1, 1, 1), (2, 1, 0), (3, 1, 1), (4, 2, 1)], "n int, arm int, reward int")
+    offered = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 2)], "n int, arm int")
+    r = bd.inverse_propensity(log, offered, ["n"], 1).first()
+    assert (r.events, r.matched, r.clicks, r.logged_ctr) == (4, 3, 2, 0.75)
+    assert r.ips == pytest.approx((1 / 0.75 + 1 / 0.25) / 4)
+    assert r.snips == pytest.approx((4 / 3 + 4) / (4 / 3 + 4 / 3 + 4))
+    assert tuple(bd.inverse_propensity(log.limit(0), offered, ["n"], 1).first()) == (0, 0, 0, None, None, None)
+
+
+def test_mailing_and_new_users(spark):
+    d = odd_dir()
+    users = rec.current_users(spark, d).toPandas().set_index("user_id")
+    models = {int(r.product_id): np.stack(r.a_inv) @ np.array(r.b) for r in rec.linucb_train_job(spark, d).collect()}
+    lo, hi = (users[["age", "latitude", "longitude"]].agg(f) for f in ("min", "max"))
+    got = rec.campaign_recommendations(spark, d).toPandas()
+    assert len(got) == 5 * len(users) and set(got.user_id) == set(users.index)
+    for user, rows in list(got.groupby("user_id"))[:20]:
+        u = users.loc[user]
+        x = [*((u[c] - lo[c]) / (hi[c] - lo[c]) for c in lo.index), u.gender == "F", u.gender == "M",
+             *(u.traffic_source == s for s in ("Display", "Email", "Facebook", "Organic", "Search")), 0, 0, 1, 0, 1]
+        want = sorted(((-float(np.dot(x, t)), a) for a, t in models.items()))[:5]
+        rows = rows.sort_values("rank")
+        assert rows.score.tolist() == pytest.approx([-s for s, _ in want], rel=1e-9)
+    new = rec.encode_new_users(spark, d)
+    old = users[users.created_at < "2026-09-01"]
+    assert new.columns == ["user_id", *bd.CONTEXT[:10]]
+    for r in new.collect():
+        u = users.loc[r.user_id]
+        assert u.created_at >= "2026-09-01"
+        assert r.age == pytest.approx((u.age - old.age.min()) / (old.age.max() - old.age.min()))
+        assert (r.gender_F, r.gender_M) == (float(u.gender == "F"), float(u.gender == "M"))
 
 
 def test_attribution_golden_case(spark):
