@@ -181,3 +181,21 @@ DAILY_AIR_RULES = [Rule("pm2_5", "range", 0.0, 500.0), Rule("location_id", "not_
 
 DAILY_WEATHER_RULES = [Rule("lead_days", "range", 1, 7), Rule("wet_hours", "range", 0, 24),
                        Rule("location_id", "not_null"), Rule("day", "not_null")]
+
+
+def outages(readings: DataFrame, lo: float = 0.0, hi: float = 500.0) -> DataFrame:
+    """Every stretch of hours without a usable reading, between two hours of the station that have one.
+
+    A reading is usable if its value lies in [lo, hi].  ``value_before`` and
+    ``value_after`` are the means of the usable hours on either side.
+    """
+    hours = (readings.where(F.col("pm2_5").between(lo, hi))
+             .groupBy("location_id", F.date_trunc("hour", F.col("measured_at").cast("timestamp")).alias("hour"))
+             .agg(F.avg("pm2_5").alias("value")))
+    w = Window.partitionBy("location_id").orderBy("hour")
+    gap = hours.select("location_id", "hour", "value", F.lag("hour").over(w).alias("before"), F.lag("value").over(w).alias("was"))
+    missing = F.expr("cast((unix_seconds(hour) - unix_seconds(before)) div 3600 - 1 as bigint)")
+    return gap.withColumn("hours", missing).where("hours > 0").select(
+        "location_id", (F.col("before") + F.expr("INTERVAL 1 HOUR")).alias("outage_start"),
+        (F.col("hour") - F.expr("INTERVAL 1 HOUR")).alias("outage_end"), "hours",
+        F.col("was").alias("value_before"), F.col("value").alias("value_after"))

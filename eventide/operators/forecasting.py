@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.core import round_half_up
+from eventide.sources.sinks import read_versioned, write_versioned
 from eventide.sources.tables import scan_or_empty
 
 
@@ -172,3 +173,31 @@ def verify_pinned(spark: SparkSession, pinned: PinnedSet, schema: str | None = N
     return int(r.rows) == pinned.rows and r.checksum == pinned.checksum
 
 
+
+
+class ModelStore:
+    """Fitted models under their versions, and the table of aliases under which they serve."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def save(self, version: str, model: PipelineModel) -> None:
+        model.write().overwrite().save(f"{self.root}/models/{version}")
+
+    def load(self, version: str) -> PipelineModel:
+        return PipelineModel.load(f"{self.root}/models/{version}")
+
+    def aliases(self) -> dict[str, str]:
+        """The version behind each alias; none before the first are set."""
+        table = read_versioned(self.spark, f"{self.root}/aliases")
+        return {} if table is None else {r.alias: r.version for r in table.collect()}
+
+    def serve(self, aliases: dict[str, str]) -> None:
+        """Let the aliases stand for these versions from now on."""
+        rows = self.spark.createDataFrame(sorted(aliases.items()), "alias string, version string")
+        write_versioned(rows.coalesce(1), f"{self.root}/aliases")
+
+    def promote(self) -> None:
+        """The challenger becomes champion and the champion challenger."""
+        now = self.aliases()
+        self.serve(now | {"champion": now["challenger"], "challenger": now["champion"]})

@@ -231,3 +231,43 @@ def running_sum(df: DataFrame, partition: list[str], bucket: str, order: list[Co
     return (df.join(prefix, [*partition, bucket])
             .withColumn(out, F.col("_before") + F.sum(value).over(within))
             .drop("_before"))
+
+
+def tenure(s: DataFrame, minutes: int, n: int = 10) -> DataFrame:
+    """How long each team stood on the board of the ``n`` best, read at minutes 1 to ``minutes``.
+
+    ``s`` has team_id, team_name, score and ``minute``, the first minute at which
+    the board counts the round.  Output per team that was ever on it:
+    minutes_on_board, minutes_first, best_rank and the first and last minute.
+
+    A team keeps its total while it does not play, so its standing is a few
+    spans, not a row for every minute.  The day is cut into stretches, shorter
+    at its start.  The board of a stretch is reached only by teams whose highest
+    total there is no less than the ``n``-th of all lowest totals, and only
+    these are compared minute by minute.
+    """
+    order = Window.partitionBy("team_id").orderBy("minute")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (s.where(F.col("minute") <= minutes).groupBy("team_id", "minute")
+             .agg(F.sum("score").cast("long").alias("won"), F.max("team_name").alias("name"))
+             .select("team_id", F.col("minute").alias("since"), F.lead("minute", 1, minutes + 1).over(order).alias("until"),
+                     F.sum("won").over(upto).alias("total"), F.max("name").over(upto).alias("name")))
+    cuts = sorted({min(1 << i, minutes + 1) for i in range(6)} | {*range(60, minutes + 1, 60), minutes + 1})
+    stretches = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in zip(cuts, cuts[1:])])
+    met = F.filter(stretches, lambda x: (x["a"] < F.col("until")) & (F.col("since") < x["b"]))
+    parts = (spans.select("*", F.explode(met).alias("stretch"))
+             .withColumns({"since": F.greatest("since", "stretch.a"), "until": F.least("until", "stretch.b")}))
+    teams = parts.groupBy("stretch", "team_id").agg(F.min("total").alias("low"), F.max("total").alias("high"),
+                                                    F.min("since").alias("begin"))
+    nth = F.row_number().over(Window.partitionBy("stretch").orderBy(F.desc("low")))
+    bound = (teams.where(F.col("begin") == F.col("stretch.a")).withColumn("nth", nth).where(F.col("nth") <= n)
+             .groupBy("stretch").agg(F.min(F.when(F.col("nth") == n, F.col("low"))).alias("bound")))
+    able = (teams.join(F.broadcast(bound), "stretch", "left")  # one row for each stretch
+            .where(F.col("bound").isNull() | (F.col("high") >= F.col("bound"))).select("stretch", "team_id"))
+    rank = F.row_number().over(Window.partitionBy("minute").orderBy(F.desc("total"), "name", "team_id"))
+    board = (parts.join(able, ["stretch", "team_id"], "left_semi")
+             .withColumn("minute", F.explode(F.sequence("since", F.col("until") - 1)))
+             .withColumn("rank", rank).where(F.col("rank") <= n))
+    return board.groupBy("team_id").agg(
+        F.count("*").alias("minutes_on_board"), F.count_if(F.col("rank") == 1).alias("minutes_first"),
+        F.min("rank").alias("best_rank"), F.min("minute").alias("first"), F.max("minute").alias("last"))

@@ -116,6 +116,11 @@ def training_frame(spark: SparkSession, root: str) -> DataFrame:
     return training_rows(spark, root, 1)
 
 
+def station_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Every stretch of hours without a usable reading, per station."""
+    return ft.outages(read_table(spark, root, "air_readings"))
+
+
 def reading_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per station: rows, distinct hours, first and last day, and hours without a reading."""
     agg = (readings(spark, root).groupBy("location_id")
@@ -509,3 +514,12 @@ SELECT model_version, lead_days, CAST(count(*) AS BIGINT) AS n, avg(abs_error) A
        END AS r2
 FROM pe GROUP BY model_version, lead_days
 """
+
+STATION_OUTAGES_SQL = """
+WITH h AS (SELECT location_id, date_trunc('hour', measured_at) AS hour, avg(pm2_5) AS v FROM air_readings
+           WHERE pm2_5 BETWEEN 0 AND 500 GROUP BY 1, 2),
+g AS (SELECT *, lag(hour) OVER w AS p, lag(v) OVER w AS pv FROM h WINDOW w AS (PARTITION BY location_id ORDER BY hour))
+SELECT location_id, p + INTERVAL 1 HOUR AS outage_start, hour - INTERVAL 1 HOUR AS outage_end,
+       date_diff('hour', p, hour) - 1 AS hours, pv AS value_before, v AS value_after
+FROM g WHERE hour > p + INTERVAL 1 HOUR
+"""

@@ -80,12 +80,14 @@ def load_daily_features(spark: SparkSession, readings: DataFrame, weather: DataF
     d0, d1 = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     r = readings.where(F.to_date("measured_at").between(F.date_sub(d0, 1), d1))
     w = weather.where(F.to_date("forecast_for").between(d0, d1))
-    air_rows = ft.daily_air_quality(ft.daily_means(r)).where(F.col("day").between(d0, d1))
-    wx_rows = ft.daily_weather(w)
+    air_rows = ft.daily_air_quality(ft.daily_means(r)).where(F.col("day").between(d0, d1)).persist()
+    wx_rows = ft.daily_weather(w).persist()
     ft.validate(air_rows, "daily_air_quality", ft.DAILY_AIR_RULES, "raise")
     ft.validate(wx_rows, "daily_weather", ft.DAILY_WEATHER_RULES, "raise")
     store.write(air_rows.select(*[c.split()[0] for c in DAILY_AIR_SCHEMA.split(", ")]), "daily_air_quality", "day")
     store.write(wx_rows.select(*[c.split()[0] for c in DAILY_WEATHER_SCHEMA.split(", ")]), "daily_weather", "day")
+    air_rows.unpersist()
+    wx_rows.unpersist()
 
 
 def backfill(spark: SparkSession, root: str, store: FeatureStore, chunk_days: int = 366,
@@ -232,17 +234,28 @@ def horizon_sweep(spark: SparkSession, root: str, leads: list[int] = air.LEADS)
     return spark.createDataFrame(out, "lead_days int, rows bigint, mae_without double, mae_with double")
 
 
-def train_served_models(spark: SparkSession, root: str) -> dict[str, object]:
-    """Champion and challenger, each fitted on its own feature set over the training days."""
+def train_served_models(spark: SparkSession, root: str, before: str | None = None,
+                        features: dict[str, list[str]] = MODEL_FEATURES) -> dict[str, object]:
+    """One model per version, each on its own features, over the training days or all days before a date."""
     frame = air.training_frame(spark, root).cache()
-    train, _ = fc.ordered_split(frame)
-    versions = list(MODEL_FEATURES)
-    models = fc.fit_many([(train, MODEL_FEATURES[v]) for v in versions], "pm2_5")
+    train = frame.where(F.col("day") < F.lit(before).cast("date")) if before else fc.ordered_split(frame)[0]
+    models = fc.fit_many([(train, columns) for columns in features.values()], "pm2_5")
     frame.unpersist()
-    return dict(zip(versions, models))
+    return dict(zip(features, models))
 
 
-def forecast(requests: DataFrame, weather: DataFrame, models: dict[str, object]) -> DataFrame:
+def served_models(spark: SparkSession, root: str) -> dict[str, object]:
+    """The stored champion and challenger; they are fitted and stored if no run has done so yet."""
+    store = fc.ModelStore(spark, session.table_path(spark, root, "served_models"))
+    if not store.aliases():
+        for version, model in train_served_models(spark, root).items():
+            store.save(version, model)
+        store.serve(dict(zip(("champion", "challenger"), MODEL_FEATURES)))
+    return {version: store.load(version) for version in store.aliases().values()}
+
+
+def forecast(requests: DataFrame, weather: DataFrame, models: dict[str, object],
+             features: dict[str, list[str]] = MODEL_FEATURES) -> DataFrame:
     """Seven-day forecasts for the requests with every served model, rounded and never negative.
 
     Requests carry ``location_id``, ``as_of``, ``lead_days`` and ``day``.
@@ -260,7 +273,7 @@ def forecast(requests: DataFrame, weather: DataFrame, models: dict[str, object])
     known = weather.select("location_id", "lead_days", "day", "issued_on")
     feats = (feats.join(known, ["location_id", "lead_days", "day"], "left")
              .withColumn("_known", F.col("issued_on") <= F.col("as_of")).drop("issued_on"))
-    need = sorted({c for cols in MODEL_FEATURES.values() for c in cols})
+    need = sorted({c for cols in features.values() for c in cols})
     any_null = F.lit(False)
     for c in need:
         any_null = any_null | F.col(c).isNull()
@@ -269,7 +282,7 @@ def forecast(requests: DataFrame, weather: DataFrame, models: dict[str, object])
         raise RuntimeError("a forecast request lacks a feature; nothing is written")
     parts = []
     for version, model in models.items():
-        p = fc.predict(model, feats.select("location_id", "as_of", "day", "lead_days", *MODEL_FEATURES[version]))
+        p = fc.predict(model, feats.select("location_id", "as_of", "day", "lead_days", *features[version]))
         parts.append(p.select("location_id", "as_of", "day", F.col("lead_days").cast("int"),
                               F.greatest(round_half_up("prediction", 2), F.lit(0.0)).alias("pm2_5"),
                               F.lit(version).alias("model_version")))
@@ -284,7 +297,7 @@ def forecast_run(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> Data
     stations = read_table(spark, root, "air_readings", ["location_id"]).distinct()
     req = air.forecast_requests_for(stations.select("location_id", F.lit(as_of).cast("date").alias("as_of")))
     req = req.withColumn("lead_days", F.col("lead_days").cast("int"))
-    out = forecast(req, air.daily_weather_rows(spark, root), train_served_models(spark, root))
+    out = forecast(req, air.daily_weather_rows(spark, root), served_models(spark, root))
     store = FeatureStore(spark, session.state_path(spark, "forecast_store", fresh=True))
     store.write(out, "predictions", "as_of")
     stored = store.read("predictions", PREDICTION_SCHEMA)
@@ -292,18 +305,61 @@ def forecast_run(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> Data
         "location_id", "as_of", "day", "lead_days", "pm2_5", "model_version")
 
 
+#: The served feature sets of the forecast service, its run dates, and the day the challenger is promoted.
+SERVICE_FEATURES = {"v1": WEATHER, "v2": [*WEATHER, "is_weekend"]}
+SERVICE_DAYS = [f"2026-12-{d}" for d in range(18, 25)]
+PROMOTION_DAY = "2026-12-21"
+SERVED = "location_id string, lead_days int, alias string, day date, feature_set string, pm2_5 double, as_of date"
+
+
+def serve_day(stations: DataFrame, weather: DataFrame, models: fc.ModelStore, forecasts: FeatureStore, as_of: str) -> None:
+    """One daily run with the stored models; its rows replace those stored for that date, and no others.
+
+    Without a champion, or with a feature missing, it fails before anything is written.
+    """
+    aliases = models.aliases()
+    if "champion" not in aliases:
+        raise RuntimeError("no champion is served")
+    requests = air.forecast_requests_for(stations.select("location_id", F.lit(as_of).cast("date").alias("as_of")))
+    found = forecast(requests.withColumn("lead_days", F.col("lead_days").cast("int")), weather,
+                     {v: models.load(v) for v in aliases.values()}, SERVICE_FEATURES)
+    alias = F.create_map(*[F.lit(x) for a, v in aliases.items() for x in (v, a)])[F.col("model_version")]
+    forecasts.write(found.select("location_id", "lead_days", alias.alias("alias"), "day",
+                                 F.col("model_version").alias("feature_set"), "pm2_5", "as_of"), "served", "as_of")
+
+
+def forecast_service_week(spark: SparkSession, root: str) -> DataFrame:
+    """A week of daily runs with models fitted once before it, the challenger promoted midweek."""
+    place = session.table_path(spark, root, "forecast_service")
+    models, forecasts = fc.ModelStore(spark, place), FeatureStore(spark, f"{place}/forecasts")
+    for version, model in train_served_models(spark, root, SERVICE_DAYS[0], SERVICE_FEATURES).items():
+        models.save(version, model)
+    models.serve({"champion": "v1", "challenger": "v2"})
+    stations = read_table(spark, root, "air_readings", ["location_id"]).distinct()
+    weather = air.daily_weather_rows(spark, root).persist()
+    for as_of in SERVICE_DAYS:
+        if as_of == PROMOTION_DAY:
+            models.promote()
+        serve_day(stations, weather, models, forecasts, as_of)
+    weather.unpersist()
+    return forecasts.read("served", SERVED).select("location_id", "as_of", "lead_days", "alias", "day", "feature_set", "pm2_5")
+
+
 def backtest(spark: SparkSession, root: str, days: int = BACKTEST_DAYS) -> DataFrame:
     """The daily forecast replayed for the last ``days`` run dates, all dates in one plan.
 
     Run dates end at the last reading day minus 7 days, so every forecast day
-    has a measurement; each run uses only weather forecasts issued by then.
+    has a measurement; each run uses only weather forecasts issued by then, and the
+    models have seen no day from the first run date on.
     """
     span = (read_table(spark, root, "air_readings").groupBy("location_id")
             .agg(F.to_date(F.max("measured_at")).alias("last")))
     runs = span.select("location_id", F.explode(F.sequence(F.date_sub("last", 7 + days - 1),
                                                            F.date_sub("last", 7))).alias("as_of"))
     req = air.forecast_requests_for(runs).withColumn("lead_days", F.col("lead_days").cast("int"))
-    out = forecast(req, air.daily_weather_rows(spark, root), train_served_models(spark, root))
+    first = runs.agg(F.min("as_of")).first()[0]
+    models = train_served_models(spark, root, before=None if first is None else first.isoformat())
+    out = forecast(req, air.daily_weather_rows(spark, root), models)
     return out.select("location_id", "as_of", "day", "lead_days", "pm2_5", "model_version")
 
 

@@ -31,11 +31,18 @@ def keyed_messages(df: DataFrame, key: str, fields: list[str]) -> DataFrame:
     return df.select(F.col(key).cast("string").alias("key"), value.alias("value"))
 
 
-def write_topic(messages: DataFrame, topic: str, servers: str | None = None, path: str | None = None) -> None:
-    """Write (key, value) messages to a Kafka topic, or, without a broker, append them to Parquet."""
+def write_topic(messages: DataFrame, topic: str, servers: str | None = None, path: str | None = None,
+                batch_id: int | None = None) -> None:
+    """Write (key, value) messages to a Kafka topic, or, without a broker, append them to Parquet.
+
+    With a ``batch_id`` the files of that batch are replaced, so a repeated
+    micro-batch leaves one copy there; a broker gets its messages again.
+    """
     if servers:
         (messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
          .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+    elif path and batch_id is not None:
+        messages.select("key", "value").write.mode("overwrite").parquet(f"{path}/topic={topic}/batch_id={batch_id}")
     elif path:
         messages.select(F.lit(topic).alias("topic"), "key", "value").write.mode("append").parquet(path)
     else:

@@ -33,9 +33,16 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str | None = None, pat
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+#: Columns of raw messages as ``kafka_topic`` gives them, for topics stored as files.
+MESSAGES = "key string, value string, kafka_partition int, kafka_offset bigint, kafka_timestamp timestamp_ntz"
+
+
 def file_topic(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A stream over Parquet files with a stored table's fixed schema; a batch takes all files it finds."""
-    return spark.readStream.schema(schema_of(table)).parquet(path)
+    """A stream over Parquet files with a stored table's fixed schema, or with the columns given instead of its name.
+
+    A batch takes all files it finds.
+    """
+    return spark.readStream.schema(table if " " in table else schema_of(table)).parquet(path)
 
 
 def replay(df: DataFrame, path: str, start: Callable[[], StreamingQuery], slices: int = 4,

@@ -106,3 +106,26 @@ def test_requests_see_nothing_measured_after_the_run_date(spark):
     seen = got[got[name].notna()]
     exact = [r for r in seen.to_dict("records") if (r["location_id"], r["as_of"]) in lag]
     assert exact and all(r[name] == lag[r["location_id"], r["as_of"]] for r in exact)
+
+
+def test_a_week_of_served_forecasts(spark):
+    import datetime as dt
+    d = sf_dir()
+    week = forecast.forecast_service_week(spark, d).toPandas()
+    stations = week.location_id.nunique()
+    assert len(week) == stations * 7 * 7 * 2 and (week.pm2_5 >= 0).all()
+    assert ((week.day - week.as_of) == week.lead_days.map(lambda n: dt.timedelta(days=n))).all()
+    served = week.groupby(["as_of", "alias"]).feature_set.unique().map(list)
+    for (as_of, alias), sets in served.items():
+        assert sets == [{"champion": "v1", "challenger": "v2"}[alias] if as_of < dt.date(2026, 12, 21)
+                        else {"champion": "v2", "challenger": "v1"}[alias]]
+    place = forecast.session.table_path(spark, d, "forecast_service")
+    models, stored = forecast.fc.ModelStore(spark, place), forecast.FeatureStore(spark, f"{place}/forecasts")
+    days = forecast.read_table(spark, d, "air_readings", ["location_id"]).distinct()
+    weather = forecast.air.daily_weather_rows(spark, d)
+    forecast.serve_day(days, weather, models, stored, "2026-12-24")  # a date run again changes nothing
+    again = stored.read("served", forecast.SERVED).toPandas()
+    key = ["location_id", "as_of", "lead_days", "alias"]
+    assert again[week.columns].sort_values(key).values.tolist() == week.sort_values(key).values.tolist()
+    with pytest.raises(RuntimeError, match="no champion"):
+        forecast.serve_day(days, weather, forecast.fc.ModelStore(spark, f"{place}/none"), stored, "2026-12-24")
