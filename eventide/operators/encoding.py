@@ -8,11 +8,16 @@ table so new rows are encoded with exactly the fitted state.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import ship_package
+
 
 @dataclass
 class Encoder:
@@ -85,39 +90,47 @@ def tfidf(docs: DataFrame, key: str, text: Column, pattern: str = r"(?U)\b\w\w+\
     return w.join(norm, key).select(key, "term", (F.col("w") / F.col("_norm")).alias("weight"))
 
 
-def svd_embedding(weights: DataFrame, key: str, k: int = 10, prefix: str = "txt_") -> DataFrame:
-    """Rank-``k`` SVD of the (document x term) weight matrix: each document's ``U S`` row.
-
-    Term indices are positions in the sorted distinct terms (a distributed
-    sort, then ``zipWithIndex``, which numbers partitions in parallel instead
-    of ranking the vocabulary in one task, and gives the same numbers when
-    recomputed); the distributed matrix is an ``IndexedRowMatrix`` keyed by the
-    document key, so rows keep their identity through the decomposition.  Signs are fixed so each
-    component's largest term loading is positive.
+#: Numbers that a document's term weights are first projected to; one bit of a term's hash for each.
+PROJECTED = 64
+
+
+def projected(weights: DataFrame, key: str) -> DataFrame:
+    """Each document's weights as PROJECTED numbers, whose distances are close to those of the weights.
+
+    A number is the sum of the weights, each with the sign that one bit of its
+    term's hash gives, so no vocabulary is built.
     """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
-
-    spark = weights.sparkSession
-    terms = weights.select("term").distinct()
-    ordered = terms.orderBy("term").rdd.map(lambda r: r[0])
-    idx = spark.createDataFrame(ordered.zipWithIndex(), "term string, j long")
-    n_terms = terms.count()
-    rows = (weights.join(idx, "term").groupBy(key)
-            .agg(F.sort_array(F.collect_list(F.struct("j", "weight"))).alias("entries")))
-    rdd = rows.rdd.map(lambda r: IndexedRow(int(r[0]), Vectors.sparse(
-        n_terms, [e[0] for e in r[1]], [float(e[1]) for e in r[1]])))
-    mat = IndexedRowMatrix(rdd.cache())
-    kk = max(1, min(k, n_terms, mat.numRows()))
-    svd = mat.computeSVD(kk, computeU=True)
-    s = svd.s.toArray()
-    v = svd.V.toArray()
-    signs = [1.0 if v[abs(v[:, c]).argmax(), c] >= 0 else -1.0 for c in range(kk)]
-    scale = [float(s[c] * signs[c]) for c in range(kk)]
-    u = svd.U.rows.map(lambda r: (int(r.index), [float(x) for x in r.vector.toArray()]))
-    emb = spark.createDataFrame(u, f"{key} bigint, u array<double>")
-    cols = [(F.col("u")[c] * scale[c]).alias(f"{prefix}{c}") if c < kk else F.lit(0.0).alias(f"{prefix}{c}")
-            for c in range(k)]
-    return emb.select(key, *cols)
+    bit = lambda i: F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(1))
+    sums = [F.sum(F.col("weight") * (1 - 2 * bit(i))) / PROJECTED ** 0.5 for i in range(PROJECTED)]
+    return (weights.select(key, "weight", F.xxhash64("term").alias("hash")).groupBy(key)
+            .agg(*[x.alias(f"p{i}") for i, x in enumerate(sums)])
+            .select(key, F.array(*[f"p{i}" for i in range(PROJECTED)]).alias("point")))
 
 
+def _products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros((PROJECTED, PROJECTED))
+    for pdf in batches:
+        if len(pdf):
+            points = np.stack(list(pdf["point"]))
+            total += points.T @ points
+    yield pd.DataFrame({"i": range(PROJECTED), "row": list(total)})
+
+
+def svd_embedding(weights: DataFrame, key: str, k: int = 10, prefix: str = "txt_") -> DataFrame:
+    """The ``k`` strongest components of each document's term weights.
+
+    Documents are projected to a few dozen numbers, and the singular vectors
+    come from the products of these, a matrix of fixed size; only that matrix
+    reaches the driver.  Signs are fixed so that each component's largest
+    coefficient is positive.
+    """
+    ship_package(weights.sparkSession)
+    points = projected(weights, key).persist()
+    rows = (points.select("point").mapInPandas(_products, "i int, row array<double>").groupBy("i")
+            .agg(*[F.sum(F.col("row")[j]).alias(f"s{j}") for j in range(PROJECTED)]).orderBy("i").collect())
+    gram = np.array([r[1:] for r in rows]) if rows else np.zeros((PROJECTED, PROJECTED))
+    _, vectors = np.linalg.eigh(gram)
+    strongest = vectors[:, ::-1][:, :k].T
+    signs = np.sign([v[np.abs(v).argmax()] for v in strongest])
+    dot = lambda v: F.reduce(F.zip_with("point", F.array(*map(F.lit, v.tolist())), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+    return points.select(key, *[dot(v * sign).alias(f"{prefix}{i}") for i, (v, sign) in enumerate(zip(strongest, signs))])

@@ -141,25 +141,32 @@ def trailing_avg(df: DataFrame, key: str, t: str, value: str, spans: dict[str, i
                  bucket_ms: int = 600_000) -> DataFrame:
     """Mean of ``value`` over event-time ranges ``[t - span, t]`` ending at each row.
 
-    Both ends count, and so do rows at equal times.  A plain window over
-    ``key`` would put a heavy key's rows in one task, so the time axis is cut
-    into buckets of ``bucket_ms``: each row is framed within
-    (key, bucket), and the rows a bucket's frames reach back to (the last
-    ``max(spans)`` of the previous bucket) are copied in as context only.
-    At most ``max(spans) / bucket_ms`` of the rows are copied.
+    Both ends count, and so do rows at equal times; null values count for nothing.
+    Each row enters a running sum at its time and leaves it when its span has
+    passed, so the work is linear however many rows a span holds.  A plain
+    window over ``key`` would put a heavy key's rows in one task, so the time
+    axis is cut into buckets of ``bucket_ms``, and the rows that a bucket's spans
+    reach back to (the last ``max(spans)`` of the one before) enter it as well.
+    Sums are exact for whole numbers.
     """
     longest = max(spans.values())
     if bucket_ms < longest:
         raise ValueError("bucket_ms must be at least the longest span")
-    b = F.floor(F.col(t) / bucket_ms)
-    own = df.withColumn("_bucket", b).withColumn("_own", F.lit(True))
-    halo = (df.where(F.col(t) >= (b + 1) * bucket_ms - longest)
-            .withColumn("_bucket", b + 1).withColumn("_own", F.lit(False)))
-    both = own.unionByName(halo)
-    w = Window.partitionBy(key, "_bucket").orderBy(F.col(t))
-    for name, span in spans.items():
-        both = both.withColumn(name, F.avg(value).over(w.rangeBetween(-span, 0)))
-    return both.where("_own").drop("_bucket", "_own")
+    b, after = F.floor(F.col(t) / bucket_ms), [-1, *spans.values()]
+    own, next_too = F.array(b), F.array(b, b + 1)
+    moves = (df.select(F.struct("*").alias("row"), F.col(key).alias("k"), F.col(t).alias("t"), F.col(value).alias("value"), b.alias("own"),
+                       F.explode(F.when(F.col(t) >= (b + 1) * bucket_ms - longest, next_too).otherwise(own)).alias("bucket"))
+             .select("*", F.posexplode(F.array(*map(F.lit, after))).alias("move", "after"))
+             .withColumn("at", F.col("t") + F.col("after") + 1).where(F.col("at") < (F.col("bucket") + 1) * bucket_ms))
+    upto = (Window.partitionBy("k", "bucket").orderBy("at")
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    means = {}
+    for i, name in enumerate(spans, 1):
+        sign = F.when(F.col("move") == 0, 1).when(F.col("move") == i, -1)
+        means[name] = F.try_divide(F.sum(sign * F.col("value")).over(upto),
+                                   F.sum(F.when(F.col("value").isNotNull(), sign)).over(upto))
+    return (moves.withColumns(means).where((F.col("move") == 0) & (F.col("own") == F.col("bucket")))
+            .select("row.*", *spans))
 
 
 def activity_profile(s: DataFrame) -> DataFrame:

@@ -276,3 +276,17 @@ def test_product_features_and_text(spark):
     assert all(sum(c) == 1.0 for c in pf.categories)
     emb = rec.product_text_embedding(spark, d).toPandas()
     assert len(emb) == 400 and [c for c in emb.columns if c.startswith("txt_")] == [f"txt_{i}" for i in range(10)]
+
+
+def test_text_vectors_keep_distances(spark):
+    from eventide.operators.encoding import projected, svd_embedding, tfidf
+    words = [f"w{i}" for i in range(60)]
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(words[20 * (i % 3):][:25], 12)) for i in range(60)]  # three made-up subjects
+    weights = tfidf(spark.createDataFrame(list(enumerate(texts)), "id long, t string"), "id", F.col("t")).persist()
+    full = weights.toPandas().pivot(index="id", columns="term", values="weight").fillna(0).to_numpy()
+    points = np.stack(projected(weights, "id").orderBy("id").toPandas()["point"])
+    few = svd_embedding(weights, "id", 10).orderBy("id").drop("id").toPandas().to_numpy()
+    apart = lambda x: np.linalg.norm(x[:, None] - x[None], axis=2)[np.triu_indices(len(x), 1)]
+    assert np.abs(apart(points) / apart(full) - 1).mean() < 0.15
+    assert np.corrcoef(apart(few), apart(full))[0, 1] > 0.7
