@@ -50,7 +50,8 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     place = F.row_number().over(Window.partitionBy("lang").orderBy("mixed"))
     last = (known.select("lang", "mixed").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_SLICES)
             .groupBy("lang").agg(F.max("mixed").alias("last")))
-    first = known.join(last, "lang").where("mixed <= last").select("lang", "slice").distinct()
+    first = (known.join(F.broadcast(last), "lang")  # one row for each language
+             .where("mixed <= last").select("lang", "slice").distinct())
     samples: dict[str, list[bytes]] = {}
     for row in first.orderBy("lang", "slice").collect():
         samples.setdefault(row["lang"], []).append(letters_of(row["slice"]))
