@@ -94,12 +94,12 @@ def player_totals(s: DataFrame) -> DataFrame:
 def player_share(s: DataFrame) -> DataFrame:
     """Each pair's total beside its team's total and their ratio.
 
-    The team total is a window sum over the pair table, which holds one row
-    per player of a team, so no join back to the rounds is needed.
+    Team totals are added up in two steps and joined back, so the players of a
+    large team stay spread over many tasks.
     """
     pairs = player_totals(s)
-    team = Window.partitionBy("team_id")
-    return (pairs.withColumn("team_total", F.sum("player_total").over(team).cast("long"))
+    teams = pairs.groupBy("team_id").agg(F.sum("player_total").cast("long").alias("team_total"))
+    return (pairs.join(teams, "team_id")
             .withColumn("contrib_ratio", F.when(F.col("team_total") > 0,
                                                 F.col("player_total") / F.col("team_total")))
             .select("user_id", "team_id", "player_total", "team_total", "contrib_ratio"))

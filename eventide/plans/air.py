@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide import session
 from eventide.functions.core import mean_rounded, round_half_up
 from eventide.operators import features as ft
+from eventide.sources.sinks import read_versioned, write_versioned
 from eventide.sources.tables import read_table
 
 DAY_MS = ft.DAY_MS
@@ -45,10 +47,18 @@ def daily_air_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Rule violations in readings and weather forecasts, one row per rule."""
-    air = ft.rule_counts(readings(spark, root), "air_readings", ft.AIR_RULES)
-    wx = ft.rule_counts(read_table(spark, root, "weather_hourly"), "weather_hourly", ft.WEATHER_RULES)
-    return air.unionByName(wx)
+    """Rule violations in readings and weather forecasts, one row per rule; the failing rows go to a quarantine."""
+    counts = []
+    for table, rules in (("air_readings", ft.AIR_RULES), ("weather_hourly", ft.WEATHER_RULES)):
+        rows = read_table(spark, root, table)
+        write_versioned(ft.quarantine(rows, rules), session.table_path(spark, root, f"quarantine/{table}"))
+        counts.append(ft.validate(rows, table, rules, on_fail="count"))
+    return counts[0].unionByName(counts[1])
+
+
+def quarantined_rows(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The failing rows that the last validation put aside, with the rules they break."""
+    return read_versioned(spark, session.table_path(spark, root, f"quarantine/{table}"))
 
 
 def pm25_calendar_lags(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,8 @@ def decoded_feedback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feedback_decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct feedback message, typed when good, kept with a reason when bad."""
+    """Every distinct feedback message, typed when good; bad ones are put aside in a side table with their reason."""
+    quarantined_feedback(spark, root)
     return decoded_feedback(spark, root).select(
         "kafka_partition", "kafka_offset", "status", "reason", "event_id", "product_id", "reward",
         "context_vector", "timestamp")
@@ -39,8 +40,10 @@ def feedback_decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined_feedback(spark: SparkSession, root: str) -> DataFrame:
     """The side table of bad feedback messages with their reason and original text."""
-    return decoded_feedback(spark, root).where(F.col("status") == "quarantined").select(
-        "kafka_partition", "kafka_offset", "kafka_timestamp", "key", "value", "reason")
+    place = session.table_path(spark, root, "quarantine/feedback")
+    write_versioned(decoded_feedback(spark, root).where(F.col("status") == "quarantined").select(
+        "kafka_partition", "kafka_offset", "kafka_timestamp", "key", "value", "reason"), place)
+    return read_versioned(spark, place)
 
 
 def live_events(spark: SparkSession, root: str) -> DataFrame:
@@ -432,7 +435,7 @@ def attribute_feedback(spark: SparkSession, root: str) -> DataFrame:
 
     A visit is what shares an event id; its items rank in the order of their messages.
     """
-    shown = (feedback_decode_quarantine(spark, root).where("status = 'ok'")
+    shown = (decoded_feedback(spark, root).where("status = 'ok'")
              .withColumn("clicked", F.col("reward") == 1))
     return attribute(shown, ["event_id"], ["kafka_partition", "kafka_offset"], ["product_id", "context_vector"])
 

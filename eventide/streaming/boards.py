@@ -11,6 +11,8 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -124,6 +126,39 @@ def apply_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: int = 10)
     store.commit(batch_id)
 
 
+MARK_SCHEMA = "kafka_partition int, kafka_offset bigint, content bigint"
+MARK_CONTENT = ["user_id", "team_id", "team_name", "score"]
+
+
+def catch_up(store: BoardStore, messages: DataFrame, n: int = 10) -> bool:
+    """Count the messages of a stored topic that no earlier call has counted; whether there were any.
+
+    Offsets only grow within a partition, so the last one counted of each tells
+    what is new, and it is committed together with the totals: a stop loses and
+    repeats nothing.  If a message counted last is gone or has changed, the
+    topic is another one under the old name, and all of it is counted anew.
+    """
+    part, offset, content = F.col("kafka_partition"), F.col("kafka_offset"), F.xxhash64(*MARK_CONTENT)
+    marks = {m.kafka_partition: m for m in store.read("marks", MARK_SCHEMA).collect()}  # one for each topic partition
+    if marks:
+        same = reduce(or_, [(part == p) & (offset == m.kafka_offset) & (content == m.content) for p, m in marks.items()])
+        if messages.where(same).select(part).distinct().count() < len(marks):
+            store.clear()
+            marks = {}
+    new = messages
+    if marks:
+        new = messages.where(reduce(or_, [(part == p) & (offset > m.kafka_offset) for p, m in marks.items()])
+                             | ~part.isin(*marks))
+    last = new.groupBy(part).agg(F.max(F.struct(offset, content.alias("content"))).alias("m")).select(part, "m.*").collect()
+    if not last:
+        return False
+    version = store.next_version()
+    marks |= {m.kafka_partition: m for m in last}
+    store.write("marks", store.spark.createDataFrame([tuple(m) for m in marks.values()], MARK_SCHEMA), version)
+    apply_batch(store, lb.scores(new.select("kafka_partition", "kafka_offset", *MARK_CONTENT)), version, n)
+    return True
+
+
 def run_live_boards(scores: DataFrame, store: BoardStore, checkpoint: str, n: int = 10,
                     available_now: bool = True, every: str = "1 second"):
     """Start the live-board query: de-duplicate, then keep totals and boards in each micro-batch."""

@@ -86,6 +86,15 @@ class VersionedTables:
         write_pointer(self.spark, f"{self.root}/_current", json.dumps({"version": version, "parts": parts}))
         self.written = {}
 
+    def next_version(self) -> int:
+        version = self.version()
+        return 0 if version is None else version + 1
+
+    def clear(self) -> None:
+        """Start anew: the next version finds all tables empty."""
+        write_pointer(self.spark, f"{self.root}/_current", json.dumps({"version": self.next_version(), "parts": {}}))
+        self.written = {}
+
     def merge(self, name: str, rows: DataFrame, schema: str, keys: list[str], order: list[Column]) -> int:
         """Upsert a batch job's rows as the next version; how many rows of the table changed.
 
@@ -104,8 +113,7 @@ class VersionedTables:
         return self._add(name, new.select(stored.columns), schema, keys, None)
 
     def _add(self, name: str, rows: DataFrame, schema: str, keys: list[str], order: list[Column] | None) -> int:
-        version = self.version()
-        version = 0 if version is None else version + 1
+        version = self.next_version()
         rows = rows.persist()
         n = rows.count()
         if n:
