@@ -59,14 +59,27 @@ class TreeParams:
     seed: int = 42
 
 
+#: Training rows that one task of a fit handles.
+ROWS_PER_TASK = 200_000
+
+
 def fit_trees(train: DataFrame, features: list[str], label: str, params: TreeParams = TreeParams()) -> PipelineModel:
-    """Fit a gradient-boosted regression tree pipeline on the given feature columns."""
+    """Fit a gradient-boosted regression tree pipeline on the given feature columns.
+
+    A fit passes over its rows a hundred times and more, and every task of a
+    pass reports to the driver, so the rows are gathered into as few
+    partitions as their number needs.
+    """
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="error"),
         GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
                      maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
                      seed=params.seed)])
-    return pipe.fit(train)
+    rows = train.select(*features, label).persist()
+    try:
+        return pipe.fit(rows.coalesce(max(1, -(-rows.count() // ROWS_PER_TASK))))
+    finally:
+        rows.unpersist()
 
 
 def fit_many(jobs: list[tuple[DataFrame, list[str]]], label: str, params: TreeParams = TreeParams(),

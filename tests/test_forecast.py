@@ -129,3 +129,16 @@ def test_a_week_of_served_forecasts(spark):
     assert again[week.columns].sort_values(key).values.tolist() == week.sort_values(key).values.tolist()
     with pytest.raises(RuntimeError, match="no champion"):
         forecast.serve_day(days, weather, forecast.fc.ModelStore(spark, f"{place}/none"), stored, "2026-12-24")
+
+
+def test_a_fit_runs_in_as_few_tasks_as_its_rows_need(spark):
+    rows = spark.range(400).selectExpr("cast(id % 7 as double) x", "cast(id % 7 as double) pm2_5").repartition(40)
+    sc = spark.sparkContext
+    sc.setJobGroup("a small fit", "")
+    fc.fit_trees(rows, ["x"], "pm2_5", fc.TreeParams(max_iter=2))
+    tracker, tasks = sc.statusTracker(), 0
+    for job in tracker.getJobIdsForGroup("a small fit"):
+        stages = [tracker.getStageInfo(s) for s in tracker.getJobInfo(job).stageIds]
+        tasks += sum(s.numTasks for s in stages if s)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < tasks < 300
