@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import forecasting as fc
 from eventide.plans import air, forecast
+from eventide.sources.sinks import replace_partition
 from tests.conftest import assert_same, duck, odd_dir, sf_dir
 
 
@@ -142,3 +143,10 @@ def test_a_fit_runs_in_as_few_tasks_as_its_rows_need(spark):
         tasks += sum(s.numTasks for s in stages if s)
     sc.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < tasks < 300
+
+
+def test_a_stored_day_is_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id", "date_add(date'2026-09-01', cast(id % 3 as int)) day").repartition(20)
+    replace_partition(rows, f"file://{tmp_path}/t", "day")
+    assert len(list(tmp_path.glob("t/day=*/*.parquet"))) == 3
+    assert spark.read.parquet(f"file://{tmp_path}/t").count() == 600
