@@ -104,8 +104,7 @@ def apply_batch(store: BoardStore, batch: DataFrame, batch_id: int, n: int = 10)
     """
     if batch_id <= store.last_batch():
         return
-    part = batch.groupBy("user_id", "team_id").agg(F.sum("score").cast("long").alias("player_total"),
-                                                   F.max("team_name").alias("team_name"))
+    part = lb.player_totals(batch)
     played = store.pairs().join(part.select(*PAIR_KEYS), PAIR_KEYS, "left_semi")
     merged = (played.unionByName(part)
               .groupBy("user_id", "team_id").agg(F.sum("player_total").cast("long").alias("player_total"),
@@ -149,7 +148,7 @@ def catch_up(store: BoardStore, messages: DataFrame, n: int = 10) -> bool:
     if marks:
         new = messages.where(reduce(or_, [(part == p) & (offset > m.kafka_offset) for p, m in marks.items()])
                              | ~part.isin(*marks))
-    last = new.groupBy(part).agg(F.max(F.struct(offset, content.alias("content"))).alias("m")).select(part, "m.*").collect()
+    last = new.groupBy(part).agg(F.max(offset).alias("kafka_offset"), F.max_by(content, offset).alias("content")).collect()
     if not last:
         return False
     version = store.next_version()
