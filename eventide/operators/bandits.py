@@ -29,6 +29,8 @@ CONTEXT = ["age", "latitude", "longitude", "gender_F", "gender_M", "traffic_sour
            "is_afternoon", "is_evening", "is_weekend", "is_weekday"]
 #: Arms whose models a task holds at a time while it ranks requests.
 BLOCK_ARMS = 4096
+#: Scores that a task computes at a time.
+SCORES_AT_ONCE = 1 << 20
 
 
 # ---------------------------------------------------------------- decoding
@@ -294,7 +296,9 @@ def rank_requests(requests: DataFrame, id_cols: list[str], models: DataFrame, sc
                 asks = part[part["asks"] == 1]
                 if len(asks) and rows:
                     params = params or _block_arrays(rows, columns, dim)
-                    yield best(asks, params)
+                    step = max(1, SCORES_AT_ONCE // len(params["arms"]))
+                    for at_row in range(0, len(asks), step):
+                        yield best(asks.iloc[at_row:at_row + step], params)
 
     found = both.mapInPandas(run, schema)
     if not k:

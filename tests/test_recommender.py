@@ -290,3 +290,16 @@ def test_text_vectors_keep_distances(spark):
     apart = lambda x: np.linalg.norm(x[:, None] - x[None], axis=2)[np.triu_indices(len(x), 1)]
     assert np.abs(apart(points) / apart(full) - 1).mean() < 0.15
     assert np.corrcoef(apart(few), apart(full))[0, 1] > 0.7
+
+
+def test_a_task_scores_a_bounded_number_of_pairs_at_a_time(spark):
+    models = spark.range(300).selectExpr("id arm", "array(double(id)) theta")
+    asks = spark.range(40_000).selectExpr("id", "array(1d) context_vector")
+    limit = bd.SCORES_AT_ONCE
+
+    def score(x, keys, params, batch):
+        assert len(x) * len(params["arms"]) <= limit
+        return x @ params["theta"].T
+
+    best = bd.rank_requests(asks, ["id"], models, score, 1, dim=1)
+    assert best.groupBy("arm").count().collect() == [(299, 40_000)]
