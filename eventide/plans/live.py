@@ -9,47 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide import session
-from eventide.functions.core import distinct_messages, ms_to_ts
+from eventide.functions.core import distinct_messages
+from eventide.operators.leaderboard import running_totals_ttl
 from eventide.sources.tables import read_table
 from eventide.streaming import boards as sb
 from eventide.streaming.sources import file_topic, replay
 
-#: A team idle for longer than this restarts its running total from zero.
-TEAM_TTL_MS = 60 * 60 * 1000
-
-
-def running_totals_ttl(scores: DataFrame, key: str = "team_id", ttl_ms: int = TEAM_TTL_MS,
-                       bucket_ms: int = 60_000) -> DataFrame:
-    """Per key, the totals of each run of rounds with no idle gap longer than ``ttl_ms``.
-
-    A new run starts when a round comes more than ``ttl_ms`` after the key's
-    previous round (event time).  Rounds are first summed per (key, minute),
-    so a heavy key contributes one row per minute to the ordering window,
-    and the gap test uses each minute's first and last round exactly.
-    """
-    per_min = (scores.groupBy(key, F.floor(F.col("event_time_millis") / bucket_ms).alias("_m"))
-               .agg(F.min("event_time_millis").alias("t0"), F.max("event_time_millis").alias("t1"),
-                    F.sum("score").cast("long").alias("s"), F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy(key).orderBy("_m")
-    starts = per_min.withColumn("_new", F.coalesce(F.col("t0") - F.lag("t1").over(w) > ttl_ms, F.lit(True)))
-    runs = starts.withColumn("_run", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (runs.groupBy(key, "_run").agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"),
-                                          F.sum("s").cast("long").alias("total_score"),
-                                          F.sum("n").cast("long").alias("rounds"))
-            .select(key, ms_to_ts("t0").alias("run_start"), ms_to_ts("t1").alias("run_end"), "rounds",
-                    "total_score"))
-
-
 def team_running_totals_ttl(spark: SparkSession, root: str) -> DataFrame:
     """Per team, each run of rounds with its total; a team idle over 60 minutes restarts at zero.
 
     The last run of a team is its current running total.  The streaming
-    form is ``eventide.streaming.boards.running_totals_stream``.
+    form is ``eventide.streaming.boards.run_team_totals``.
     """
     s = distinct_messages(read_table(spark, root, "game_scores",
                                      ["team_id", "score", "event_time_millis", "kafka_partition", "kafka_offset"]))
@@ -84,14 +59,11 @@ def live_hot_streaks(spark: SparkSession, root: str, slices: int = 4) -> DataFra
 
 def live_team_totals(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
     """The score stream replayed through the per-team TTL state: each team's latest running total."""
-    out = session.state_path(spark, "team_totals", fresh=True)
-    _replayed(spark, root, lambda scores, checkpoint: (
-        sb.running_totals_stream(scores, expire_idle=False).writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: df.withColumn("batch_id", F.lit(bid)).write.mode("append").parquet(out))
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()), slices)
-    got = spark.read.parquet(out)
-    return got.groupBy("team_id").agg(F.max_by(F.struct("total_score", "rounds", "last_event_time"),
-                                               F.col("batch_id")).alias("m")).select("team_id", "m.*")
+    store = sb.BoardStore(spark, session.state_path(spark, "team_totals", fresh=True))
+    _replayed(spark, root, lambda scores, checkpoint: sb.run_team_totals(scores, store, checkpoint, expire_idle=False),
+              slices)
+    return store.newest("totals", sb.TOTALS_SCHEMA, ["team_id"]).select(
+        "team_id", "total_score", "rounds", "last_event_time")
 
 
 # Expected results stated in SQL over the raw tables, for testing the jobs above.

@@ -10,15 +10,17 @@ nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventide.functions.core import MESSAGE_ID, epoch_ms
 from eventide.operators import leaderboard as lb
 from eventide.sources.tables import scan_or_empty
 from eventide.streaming.store import VersionedTables
@@ -158,64 +160,95 @@ def catch_up(store: BoardStore, messages: DataFrame, n: int = 10) -> bool:
     return True
 
 
+SEEN_SCHEMA = "lane int, block bigint, seen bigint"
+SEEN_KEYS = ["lane", "block"]
+
+
+def unseen_messages(store: BoardStore, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The messages of a micro-batch that no earlier one held, each once, however late their copies come.
+
+    The store has one bit for each offset seen, 64 offsets of a topic partition
+    to a row, so a long stream needs no memory for it.  The marks of this batch
+    count once its version is committed.
+    """
+    bit = F.coalesce(F.col("kafka_offset").bitwiseAND(63), F.lit(0)).cast("int")
+    rows = batch.withColumns({"lane": F.coalesce("kafka_partition", F.lit(-1)),
+                              "block": F.coalesce(F.shiftright("kafka_offset", 6), F.lit(-1)), "bit": bit})
+    known = store.newest("seen", SEEN_SCHEMA, SEEN_KEYS)
+    marks = rows.groupBy(*SEEN_KEYS).agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("now"))
+    store.upsert("seen", known.join(marks, SEEN_KEYS, "right").select(
+        *SEEN_KEYS, F.coalesce("seen", F.lit(0)).bitwiseOR(F.col("now")).alias("seen")), batch_id, SEEN_SCHEMA, SEEN_KEYS)
+    once = rows.repartition(*SEEN_KEYS).dropDuplicates([*SEEN_KEYS, "bit"])
+    return (known.join(once, SEEN_KEYS, "right").where(F.getbit(F.coalesce("seen", F.lit(0)), F.col("bit")) == 0)
+            .select(*batch.columns))
+
+
+def _start(stream: DataFrame, store: BoardStore, apply: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool, every: str) -> StreamingQuery:
+    """Start a query that gives ``apply`` the new messages of each micro-batch not yet committed."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.last_batch():
+            apply(unseen_messages(store, batch, batch_id), batch_id)
+
+    w = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)).start()
+
+
 def run_live_boards(scores: DataFrame, store: BoardStore, checkpoint: str, n: int = 10,
-                    available_now: bool = True, every: str = "1 second"):
+                    available_now: bool = True, every: str = "1 second") -> StreamingQuery:
     """Start the live-board query: de-duplicate, then keep totals and boards in each micro-batch."""
-    stream = dedup_messages(scores).select("user_id", "team_id", "team_name", "score", "kafka_timestamp")
-    w = (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, bid, n))
-         .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
-    return w.start()
+    stream = scores.select(*MESSAGE_ID, "user_id", "team_id", "team_name", "score")
+    return _start(stream, store, lambda df, bid: apply_batch(store, df, bid, n), checkpoint, available_now, every)
 
 
 # ---------------------------------------------------------------- running totals with a TTL
 
-TOTALS_OUT = "team_id string, total_score long, rounds long, last_event_time timestamp, restarted boolean"
-TOTALS_STATE = "total long, rounds long, last_t long"
+TOTALS_SCHEMA = ("team_id string, total_score bigint, rounds bigint, last_event_time timestamp, restarted boolean, "
+                 "updated_at timestamp")
 
 
-def totals_with_ttl(ttl_ms: int, expire_idle: bool = True):
-    """Per-team state: a running total that restarts after ``ttl_ms`` without a round.
+def apply_totals_batch(store: BoardStore, batch: DataFrame, batch_id: int, ttl_ms: int = lb.TEAM_TTL_MS,
+                       expire_idle: bool = True) -> None:
+    """Carry the running totals of a micro-batch's teams on; a total restarts after ``ttl_ms`` without a round.
 
     Idle time is measured in event time between a team's rounds (so a replay
-    gives the same totals); the processing-time timeout also drops the state
-    of a team that receives nothing for the TTL, as a state TTL would.
+    gives the same totals).  With ``expire_idle`` a total also ends when its team
+    receives nothing for ``ttl_ms`` of processing time, as a state TTL would.
+
+    Of the batch only each team's runs are needed: if the last of them starts
+    within the TTL of the stored total, so do those before it, and all add to it.
     """
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        total, rounds, last = state.get if state.exists else (0, 0, None)
-        restarted = False
-        rows = pd.concat(list(batches)).sort_values("event_time_millis")
-        for t, s in zip(rows["event_time_millis"], rows["score"]):
-            if last is not None and t - last > ttl_ms:
-                total, rounds, restarted = 0, 0, True
-            total += int(s)
-            rounds += 1
-            last = int(t) if last is None else max(last, int(t))
-        state.update((total, rounds, last))
-        if expire_idle:
-            state.setTimeoutDuration(ttl_ms)
-        yield pd.DataFrame({"team_id": [key[0]], "total_score": [total], "rounds": [rounds],
-                            "last_event_time": [pd.Timestamp(last, unit="ms")], "restarted": [restarted]})
-    return step
+    if batch_id <= store.last_batch():
+        return
+    runs = lb.running_totals_ttl(batch, "team_id", ttl_ms, max(1, min(60_000, ttl_ms)))
+    played = runs.groupBy("team_id").agg(
+        F.max(F.struct("run_start", "run_end", "rounds", "total_score")).alias("last"), F.count("*").alias("runs"),
+        F.sum("rounds").alias("all_rounds"), F.sum("total_score").alias("all_score"))
+    old = store.newest("totals", TOTALS_SCHEMA, ["team_id"])
+    if expire_idle:
+        old = old.where(epoch_ms("updated_at") > epoch_ms(F.current_timestamp()) - ttl_ms)
+    old = old.select(F.col("team_id").alias("team"), F.struct("total_score", "rounds", "last_event_time").alias("old"))
+    restarted = F.coalesce(epoch_ms("last.run_start") - epoch_ms("old.last_event_time") > ttl_ms, F.col("runs") > 1)
+    carried = lambda c, added: F.when(F.col("restarted"), F.col(f"last.{c}")).otherwise(
+        F.coalesce(f"old.{c}", F.lit(0)) + F.col(added)).alias(c)
+    totals = (old.join(played, F.col("team").eqNullSafe(F.col("team_id")), "right").withColumn("restarted", restarted)
+              .select("team_id", carried("total_score", "all_score"), carried("rounds", "all_rounds"),
+                      F.greatest("old.last_event_time", "last.run_end").alias("last_event_time"), "restarted",
+                      F.current_timestamp().alias("updated_at")))
+    store.upsert("totals", totals, batch_id, TOTALS_SCHEMA, ["team_id"])
+    store.commit(batch_id)
 
 
-def running_totals_stream(scores: DataFrame, ttl_ms: int = 3_600_000, expire_idle: bool = True) -> DataFrame:
-    """Team totals kept without a watermark, updated in ``update`` mode.
+def run_team_totals(scores: DataFrame, store: BoardStore, checkpoint: str, ttl_ms: int = lb.TEAM_TTL_MS,
+                    expire_idle: bool = True, available_now: bool = True, every: str = "1 second") -> StreamingQuery:
+    """Start the query that keeps team totals without a watermark, in the stored table ``totals``.
 
-    With ``expire_idle`` a team's state is dropped after ``ttl_ms`` of
-    processing time without input.  A bounded replay turns it off: pending
-    processing-time timeouts would keep an ``availableNow`` run alive, and the
-    event-time gap rule already restarts idle teams.
+    A replay turns ``expire_idle`` off, so that its totals do not depend on how
+    long it takes; the event-time rule already restarts idle teams.
     """
-    from eventide.session import ship_package
-    ship_package(scores.sparkSession)
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if expire_idle else GroupStateTimeout.NoTimeout
-    return (dedup_messages(scores).select("team_id", "score", "event_time_millis")
-            .groupBy("team_id").applyInPandasWithState(totals_with_ttl(ttl_ms, expire_idle), TOTALS_OUT,
-                                                       TOTALS_STATE, "update", timeout))
+    stream = scores.select(*MESSAGE_ID, "team_id", "score", "event_time_millis")
+    return _start(stream, store, lambda df, bid: apply_totals_batch(store, df, bid, ttl_ms, expire_idle), checkpoint,
+                  available_now, every)
 
 
 # ---------------------------------------------------------------- hot streaks

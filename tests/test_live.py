@@ -142,3 +142,63 @@ def test_boards_keep_messages_of_a_lagging_partition(spark, tmp_path):
         F.col("kafka_timestamp").cast("timestamp"))), src, lambda: sb.run_live_boards(
             file_topic(spark, src, "game_scores"), store, f"file://{tmp_path}/ckpt"), slices=2, order="n")
     assert store.read("top_teams", sb.board_schema("top_teams")).first().total_score == 4
+
+
+def _walked_totals(batches, ttl):
+    """Team totals round by round: (total, rounds, last time, whether the last batch restarted it)."""
+    state = {}
+    for batch in batches:
+        restarted = set()
+        for team, score, t in sorted(batch, key=lambda r: r[2]):
+            total, rounds, last = state.get(team, (0, 0, None))
+            if last is not None and t - last > ttl:
+                total, rounds = 0, 0
+                restarted.add(team)
+            state[team] = total + score, rounds + 1, t if last is None else max(last, t)
+        state |= {team: (*state[team][:3], team in restarted) for team, _, _ in batch}
+        yield dict(state)
+        state = {team: s[:3] for team, s in state.items()}
+
+
+def test_team_totals_carry_on_from_batch_to_batch(spark, tmp_path):
+    import random
+    from eventide.streaming import boards as sb
+    rnd, ttl = random.Random(7), 1_000
+    batches = [[(rnd.choice("abcd"), rnd.randint(1, 9), 2_500 * i + rnd.randint(-2_000, 2_000)) for _ in range(7)]
+               for i in range(4)]
+    store = sb.BoardStore(spark, f"file://{tmp_path}/totals")
+    for i, (batch, want) in enumerate(zip(batches, _walked_totals(batches, ttl))):
+        rows = spark.createDataFrame(batch, "team_id string, score int, event_time_millis long")
+        sb.apply_totals_batch(store, rows, i, ttl)
+        got = store.newest("totals", sb.TOTALS_SCHEMA, ["team_id"]).withColumn("t", F.unix_millis("last_event_time"))
+        played = {team for team, _, _ in batch}
+        assert {r.team_id: (r.total_score, r.rounds, r.t, r.restarted) for r in got.collect() if r.team_id in played} == \
+            {team: want[team] for team in played}
+
+
+def test_team_total_ends_after_idle_processing_time(spark, tmp_path):
+    import time
+    from eventide.streaming import boards as sb
+    for expire, total in ((True, 2), (False, 3)):
+        store = sb.BoardStore(spark, f"file://{tmp_path}/{expire}")
+        for i, score in enumerate((1, 2)):
+            rows = spark.createDataFrame([("t", score, 5)], "team_id string, score int, event_time_millis long")
+            sb.apply_totals_batch(store, rows, i, 50, expire)
+            time.sleep(0.1)
+        assert store.newest("totals", sb.TOTALS_SCHEMA, ["team_id"]).first().total_score == total
+
+
+def test_copies_are_dropped_without_a_state_row_for_each_offset(spark, tmp_path):
+    from eventide.sources.tables import SCHEMAS
+    from eventide.streaming import boards as sb
+    from eventide.streaming.sources import file_topic
+    import datetime as dt
+    store, src = sb.BoardStore(spark, f"file://{tmp_path}/store"), f"file://{tmp_path}/src"
+    for offsets in (range(0, 200, 2), [*range(0, 200), 7, 7]):  # the second file repeats messages of the first
+        rows = [("p", "t", "team", 1, o, "normal", 0, o, dt.datetime(2026, 9, 19)) for o in offsets]
+        spark.createDataFrame(rows, SCHEMAS["game_scores"]).write.mode("append").parquet(src)
+        query = sb.run_team_totals(file_topic(spark, src, "game_scores"), store, f"file://{tmp_path}/ckpt")
+        query.awaitTermination()
+        assert sum(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]) == 0
+    assert store.newest("totals", sb.TOTALS_SCHEMA, ["team_id"]).first().total_score == 200
+    assert store.newest("seen", sb.SEEN_SCHEMA, sb.SEEN_KEYS).count() == 4
