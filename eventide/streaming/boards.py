@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eventide.functions.core import MESSAGE_ID, epoch_ms
 from eventide.operators import leaderboard as lb
 from eventide.sources.tables import scan_or_empty
-from eventide.streaming.store import VersionedTables
+from eventide.streaming.store import VersionedTables, unseen_messages
 
 PAIR_SCHEMA = "user_id string, team_id string, player_total bigint, team_name string"
 PAIR_KEYS = ["user_id", "team_id"]
@@ -160,29 +160,6 @@ def catch_up(store: BoardStore, messages: DataFrame, n: int = 10) -> bool:
     return True
 
 
-SEEN_SCHEMA = "lane int, block bigint, seen bigint"
-SEEN_KEYS = ["lane", "block"]
-
-
-def unseen_messages(store: BoardStore, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The messages of a micro-batch that no earlier one held, each once, however late their copies come.
-
-    The store has one bit for each offset seen, 64 offsets of a topic partition
-    to a row, so a long stream needs no memory for it.  The marks of this batch
-    count once its version is committed.
-    """
-    bit = F.coalesce(F.col("kafka_offset").bitwiseAND(63), F.lit(0)).cast("int")
-    rows = batch.withColumns({"lane": F.coalesce("kafka_partition", F.lit(-1)),
-                              "block": F.coalesce(F.shiftright("kafka_offset", 6), F.lit(-1)), "bit": bit})
-    known = store.newest("seen", SEEN_SCHEMA, SEEN_KEYS)
-    marks = rows.groupBy(*SEEN_KEYS).agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("now"))
-    store.upsert("seen", known.join(marks, SEEN_KEYS, "right").select(
-        *SEEN_KEYS, F.coalesce("seen", F.lit(0)).bitwiseOR(F.col("now")).alias("seen")), batch_id, SEEN_SCHEMA, SEEN_KEYS)
-    once = rows.repartition(*SEEN_KEYS).dropDuplicates([*SEEN_KEYS, "bit"])
-    return (known.join(once, SEEN_KEYS, "right").where(F.getbit(F.coalesce("seen", F.lit(0)), F.col("bit")) == 0)
-            .select(*batch.columns))
-
-
 def _start(stream: DataFrame, store: BoardStore, apply: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool, every: str) -> StreamingQuery:
     """Start a query that gives ``apply`` the new messages of each micro-batch not yet committed."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import bandits as bd
 from eventide.sources.tables import scan_or_empty
-from eventide.streaming.store import VersionedTables
+from eventide.streaming.store import VersionedTables, unseen_messages
 
 STATE_SCHEMA = "arm bigint, events bigint, a array<array<double>>, b array<double>"
 MODEL_SCHEMA = "key string, product_id string, a_inv array<array<double>>, b array<double>"
@@ -52,11 +52,11 @@ def bootstrap(store: TrainerStore, history: DataFrame) -> None:
 
 
 def apply_feedback(store: TrainerStore, messages: DataFrame, batch_id: int) -> None:
-    """Add one micro-batch of feedback messages to the statistics and publish the changed arms."""
+    """Add the new messages of one micro-batch of feedback to the statistics and publish the changed arms."""
     current = store.version()
     if current is not None and batch_id <= current:
         return
-    decoded = bd.decode_feedback(messages)
+    decoded = bd.decode_feedback(unseen_messages(store, messages, batch_id))
     (decoded.where(F.col("status") == "quarantined")
      .select("kafka_partition", "kafka_offset", "value", "reason")
      .write.mode("overwrite").parquet(f"{store.root}/quarantine/batch_id={batch_id}"))

@@ -192,6 +192,7 @@ def test_copies_are_dropped_without_a_state_row_for_each_offset(spark, tmp_path)
     from eventide.sources.tables import SCHEMAS
     from eventide.streaming import boards as sb
     from eventide.streaming.sources import file_topic
+    from eventide.streaming.store import SEEN_KEYS, SEEN_SCHEMA
     import datetime as dt
     store, src = sb.BoardStore(spark, f"file://{tmp_path}/store"), f"file://{tmp_path}/src"
     for offsets in (range(0, 200, 2), [*range(0, 200), 7, 7]):  # the second file repeats messages of the first
@@ -201,4 +202,4 @@ def test_copies_are_dropped_without_a_state_row_for_each_offset(spark, tmp_path)
         query.awaitTermination()
         assert sum(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]) == 0
     assert store.newest("totals", sb.TOTALS_SCHEMA, ["team_id"]).first().total_score == 200
-    assert store.newest("seen", sb.SEEN_SCHEMA, sb.SEEN_KEYS).count() == 4
+    assert store.newest("seen", SEEN_SCHEMA, SEEN_KEYS).count() == 4
