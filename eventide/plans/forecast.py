@@ -254,17 +254,12 @@ def served_models(spark: SparkSession, root: str) -> dict[str, object]:
     return {version: store.load(version) for version in store.aliases().values()}
 
 
-def forecast(requests: DataFrame, weather: DataFrame, models: dict[str, object],
-             features: dict[str, list[str]] = MODEL_FEATURES) -> DataFrame:
-    """Seven-day forecasts for the requests with every served model, rounded and never negative.
+def request_features(requests: DataFrame, weather: DataFrame,
+                     features: dict[str, list[str]] = MODEL_FEATURES) -> DataFrame:
+    """The requests with all features that the models need; one missing fails the run.
 
-    Requests carry ``location_id``, ``as_of``, ``lead_days`` and ``day``.
-    Weather comes from forecasts issued on or before the run date.  A
-    missing model or any missing feature fails the run before anything is
-    written.
+    Weather comes from forecasts issued on or before the run date.
     """
-    if not models or any(m is None for m in models.values()):
-        raise RuntimeError("no served model")
     feats = air.weather_at(requests, weather).withColumn(
         "temperature_2m", F.col("temperature_2m").cast("double")).withColumn(
         "wind_speed_10m", F.col("wind_speed_10m").cast("double")).withColumn(
@@ -280,6 +275,25 @@ def forecast(requests: DataFrame, weather: DataFrame, models: dict[str, object],
     missing = feats.where(F.col("_known").isNull() | ~F.col("_known") | any_null).limit(1).count()
     if missing:
         raise RuntimeError("a forecast request lacks a feature; nothing is written")
+    return feats
+
+
+def forecast(requests: DataFrame, weather: DataFrame, models: dict[str, object],
+             features: dict[str, list[str]] = MODEL_FEATURES) -> DataFrame:
+    """Seven-day forecasts for the requests with every served model, rounded and never negative.
+
+    Requests carry ``location_id``, ``as_of``, ``lead_days`` and ``day``.  A
+    missing model or any missing feature fails the run before anything is
+    written.
+    """
+    if not models or any(m is None for m in models.values()):
+        raise RuntimeError("no served model")
+    return predicted(request_features(requests, weather, features), models, features)
+
+
+def predicted(feats: DataFrame, models: dict[str, object],
+              features: dict[str, list[str]] = MODEL_FEATURES) -> DataFrame:
+    """The forecasts of every model for requests that have their features."""
     parts = []
     for version, model in models.items():
         p = fc.predict(model, feats.select("location_id", "as_of", "day", "lead_days", *features[version]))
@@ -358,8 +372,8 @@ def backtest(spark: SparkSession, root: str, days: int = BACKTEST_DAYS) -> DataF
                                                            F.date_sub("last", 7))).alias("as_of"))
     req = air.forecast_requests_for(runs).withColumn("lead_days", F.col("lead_days").cast("int"))
     first = runs.agg(F.min("as_of")).first()[0]
-    models = train_served_models(spark, root, before=None if first is None else first.isoformat())
-    out = forecast(req, air.daily_weather_rows(spark, root), models)
+    feats = request_features(req, air.daily_weather_rows(spark, root))  # before any model is fitted
+    out = predicted(feats, train_served_models(spark, root, before=None if first is None else first.isoformat()))
     return out.select("location_id", "as_of", "day", "lead_days", "pm2_5", "model_version")
 
 
