@@ -35,15 +35,6 @@ BOARD_COLUMNS = {
 CHANGE_SCHEMA = "batch_id bigint, board string, rnk bigint, row string"
 
 
-def dedup_messages(stream: DataFrame) -> DataFrame:
-    """Drop re-read copies of a message (same partition and offset), however late they come.
-
-    The state keeps every offset seen, so a partition that lags behind the
-    others loses nothing; sessions with long streams keep it in RocksDB.
-    """
-    return stream.dropDuplicates(["kafka_partition", "kafka_offset"])
-
-
 def boards_from_pairs(pairs: DataFrame, n: int = 10) -> dict[str, DataFrame]:
     """The three boards from per-(player, team) totals."""
     teams = pairs.groupBy("team_id").agg(F.sum("player_total").cast("long").alias("total_score"),
@@ -231,7 +222,7 @@ def run_team_totals(scores: DataFrame, store: BoardStore, checkpoint: str, ttl_m
 # ---------------------------------------------------------------- hot streaks
 
 STREAK_OUT = "user_id string, t long, short_term_avg double, long_term_avg double"
-STREAK_STATE = "done_t long, ts array<long>, scores array<int>, pending_t array<long>, pending_s array<int>"
+STREAK_STATE = "done_t long, ts array<long>, scores array<int>, pending_t array<long>, pending_s array<int>, pending_id array<long>"
 
 
 def streak_step(short_ms: int, long_ms: int):
@@ -241,20 +232,27 @@ def streak_step(short_ms: int, long_ms: int):
     computed, with all rows of that time.  A row not after the time computed
     by an earlier batch is dropped.  The state holds
     only the last ``long_ms`` of computed rows and the rows still waiting.
+
+    A re-read copy has the time of its message, so once that is computed the copy
+    is dropped as late; until then the waiting row's id (``message``) tells it.
     """
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            done_t, ts, sc, pt, ps = state.get
-            ts, sc, pt, ps = list(ts or []), list(sc or []), list(pt or []), list(ps or [])
+            done_t, ts, sc, *pending = state.get
+            ts, sc, pending = list(ts or []), list(sc or []), list(zip(*[p or [] for p in pending]))
         else:
-            done_t, ts, sc, pt, ps = None, [], [], [], []
+            done_t, ts, sc, pending = None, [], [], []
         if not state.hasTimedOut:
+            known = {m for _, _, m in pending}
             for pdf in batches:
-                pt += [int(x) for x in pdf["event_time_millis"]]
-                ps += [int(x) for x in pdf["score"]]
+                ids = pdf["message"] if "message" in pdf else [None] * len(pdf)
+                for t, s, m in zip(pdf["event_time_millis"], pdf["score"], ids):
+                    if m is None or m not in known:
+                        pending.append((int(t), int(s), None if m is None else int(m)))
+                        known.add(m)
         wm = state.getCurrentWatermarkMs()
-        ready = sorted((t, s) for t, s in zip(pt, ps) if t <= wm)
-        waiting = [(t, s) for t, s in zip(pt, ps) if t > wm]
+        ready = sorted((t, s) for t, s, _ in pending if t <= wm)
+        waiting = [p for p in pending if p[0] > wm]
         fresh = [(t, s) for t, s in ready if done_t is None or t > done_t]
         out = None
         if fresh:
@@ -266,9 +264,9 @@ def streak_step(short_ms: int, long_ms: int):
         if out is None and not waiting and not ts:
             state.remove()
             return
-        state.update((done_t, ts, sc, [t for t, _ in waiting], [s for _, s in waiting]))
+        state.update((done_t, ts, sc, *([p[i] for p in waiting] for i in range(3))))
         if waiting:
-            state.setTimeoutTimestamp(max(min(t for t, _ in waiting), wm + 1))
+            state.setTimeoutTimestamp(max(min(p[0] for p in waiting), wm + 1))
         if out is not None:
             yield pd.DataFrame({"user_id": [key[0]], "t": [out[0]], "short_term_avg": [out[1]],
                                 "long_term_avg": [out[2]]})
@@ -279,12 +277,13 @@ def hot_streak_stream(scores: DataFrame, delay: str = "5 seconds", short_ms: int
                       long_ms: int = 60_000) -> DataFrame:
     """Each player's newest computed trailing means, as rows pass a 5-second watermark.
 
-    Copies of a message are dropped by offset first, since several rounds of a
-    player may share one time.
+    Copies of a message are told by partition and offset, since several rounds of
+    a player may share one time.
     """
     from eventide.session import ship_package
     ship_package(scores.sparkSession)
-    s = (dedup_messages(scores).select("user_id", "score", "event_time_millis")
+    message = F.shiftleft(F.col("kafka_partition").cast("long"), 44).bitwiseOR(F.col("kafka_offset"))
+    s = (scores.select("user_id", "score", "event_time_millis", F.coalesce(message, F.lit(-1)).alias("message"))
          .withColumn("event_time", F.timestamp_millis("event_time_millis"))
          .withWatermark("event_time", delay))
     return s.groupBy("user_id").applyInPandasWithState(streak_step(short_ms, long_ms), STREAK_OUT, STREAK_STATE,

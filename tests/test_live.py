@@ -203,3 +203,15 @@ def test_copies_are_dropped_without_a_state_row_for_each_offset(spark, tmp_path)
         assert sum(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"]) == 0
     assert store.newest("totals", sb.TOTALS_SCHEMA, ["team_id"]).first().total_score == 200
     assert store.newest("seen", SEEN_SCHEMA, SEEN_KEYS).count() == 4
+
+
+def test_hot_streak_counts_a_waiting_message_once():
+    import pandas as pd
+    from eventide.streaming import boards as sb
+    step, state = sb.streak_step(10_000, 60_000), _State(500)
+    rounds = pd.DataFrame({"event_time_millis": [1_000, 1_000, 1_000], "score": [1, 7, 7], "message": [1, 2, 2]})
+    assert not list(step(("p",), iter([rounds]), state))
+    state.watermark = 5_000
+    again = pd.concat(step(("p",), iter([rounds]), state))
+    assert again[["t", "short_term_avg", "long_term_avg"]].values.tolist() == [[1_000, 4.0, 4.0]]
+    assert not list(step(("p",), iter([rounds]), state))
