@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from eventide.llm import repeats
 from eventide.llm.repeats import remove_repeats
 
@@ -51,3 +54,30 @@ def test_an_anchor_shared_out_over_slices(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     want = dict(enumerate(plain([t.encode() for t in texts])))
     assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in remove_repeats(docs).collect()} == want
+
+
+def test_memory_is_the_same_for_any_number_of_texts_around_an_anchor():
+    rng = random.Random(5)
+    extents = [rng.randbytes(736) for _ in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"extent": pa.array(range(5000), pa.int64()), "first": pa.array([0] * 5000, pa.int32()),
+                                        "anchor": pa.array([336] * 5000, pa.int32()), "bytes": extents})
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in repeats._stretches(iter([batch] * 4), 20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 4 * 5000 * 17
+    assert peak < 100e6
+
+
+def test_a_passage_amid_many_different_texts(spark):
+    rng = random.Random(8)
+
+    def text(n):
+        return "".join(rng.choices("abcdefgh \n", k=n))
+
+    phrase = text(700)
+    cuts = [(rng.randint(0, 330), rng.randint(370, 700)) for _ in range(150)]
+    texts = [text(rng.randint(0, 300)) + phrase[a:b] + text(rng.randint(0, 300)) for a, b in cuts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = dict(enumerate(plain([t.encode() for t in texts])))
+    assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in remove_repeats(docs).collect()} == want
